@@ -119,21 +119,33 @@ def read_movie_lines(lines: DataFrame, raw_col: str = "raw", encoding: str = "IS
 CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": ""}
 
 
+def csv_field_count(line: Column | str) -> Column:
+    """Number of comma-separated fields, commas inside quotes not counted."""
+    c = F.col(line) if isinstance(line, str) else line
+    unquoted = F.regexp_replace(c, r'"(?:[^"]|"")*"', "q")
+    return F.size(F.split(unquoted, ",", -1))
+
+
 def read_movie_csv(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse ``movieId,title,genres`` CSV lines (RFC 4180 quoting).
 
     Header lines (first field ``movieId``) and lines whose id is not a whole
-    number are dropped. A missing third field gives null genres.
+    number are dropped. A missing field gives null, an empty one ``''``.
     """
     parsed = F.from_csv(F.col(line_col), "id STRING, title STRING, genres STRING", CSV_OPTIONS)
+    n = csv_field_count(line_col)
+
+    def present(field: str, position: int) -> Column:
+        return F.when(F.col("_n") >= position, F.coalesce(F.col(f"_r.{field}"), F.lit("")))
+
     return (
-        lines.select("line_id", parsed.alias("_r"))
+        lines.select("line_id", parsed.alias("_r"), n.alias("_n"))
         .where(F.col("_r.id").isNull() | (F.col("_r.id") != "movieId"))
         .select(
             "line_id",
             whole_number(trim_field(F.col("_r.id"))).alias("movie_id"),
-            F.col("_r.title").alias("title"),
-            F.col("_r.genres").alias("genres"),
+            present("title", 2).alias("title"),
+            present("genres", 3).alias("genres"),
         )
         .where(F.col("movie_id").isNotNull())
     )
