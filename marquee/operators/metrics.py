@@ -52,24 +52,23 @@ def per_user_ranking(lists: DataFrame, relevant: DataFrame, k: int) -> DataFrame
     """Per evaluated user: ``hits``, ``n_rel``, ``dcg`` and ``idcg`` of a top-k list.
 
     ``lists`` holds ``(user_id, movie_id, pos)`` with 1-based positions;
-    ``relevant`` holds ``(user_id, movie_ids)``. Only users with a list and a
-    non-empty relevant set are kept; users with no hit count zero. Hit
-    positions are summed in position order, so results do not depend on
-    partitioning.
+    ``relevant`` holds distinct relevant ``(user_id, movie_id)`` pairs. Only
+    users with a list and at least one relevant movie are kept; users with no
+    hit count zero. Per-user sizes are counts, and only the at most ``k`` hit
+    positions of a user are gathered, so no value grows with a user's
+    activity. Hit gains are summed in position order, so results do not
+    depend on partitioning.
     """
-    rel = relevant.select("user_id", "movie_ids", F.size("movie_ids").alias("n_rel")).where(
-        F.col("n_rel") > 0
-    )
-    rel_pairs = rel.select("user_id", F.explode("movie_ids").alias("movie_id"))
+    rel_size = relevant.groupBy("user_id").agg(F.count("*").alias("n_rel"))
     top = lists.where(F.col("pos") <= k)
     hit_pos = (
-        top.join(rel_pairs, ["user_id", "movie_id"])
+        top.join(relevant, ["user_id", "movie_id"], "left_semi")
         .groupBy("user_id")
         .agg(F.array_sort(F.collect_list("pos")).alias("hit_pos"))
     )
-    users = rel.join(top.select("user_id").distinct(), "user_id", "left_semi")
+    users = rel_size.join(top.select("user_id").distinct(), "user_id", "left_semi")
     ideal = F.aggregate(
-        F.sequence(F.lit(1), F.least(F.col("n_rel"), F.lit(k))),
+        F.sequence(F.lit(1), F.least(F.col("n_rel"), F.lit(k)).cast("int")),
         F.lit(0.0),
         lambda acc, p: acc + _gain(p),
     )

@@ -86,17 +86,19 @@ def sample_eval_users(
     return users.join(F.broadcast(n), how="inner").where(keep).select("user_id")
 
 
-def relevant_items(test: DataFrame, threshold: float = RELEVANT_FROM) -> DataFrame:
-    """Per user, the distinct test movies rated ``threshold`` or higher, ascending.
+def relevant_pairs(test: DataFrame, threshold: float = RELEVANT_FROM) -> DataFrame:
+    """Distinct (user, movie) test pairs rated ``threshold`` or higher.
 
-    Pairs are de-duplicated before they are grouped, so the per-user list is
-    bounded by the user's distinct movies and heavy accounts are pre-reduced
-    map-side.
+    This row form is what the ranking metrics consume: it never gathers one
+    user's movies into a single value, however many a heavy account rated.
     """
+    return test.where(F.col("rating") >= threshold).select("user_id", "movie_id").distinct()
+
+
+def relevant_items(test: DataFrame, threshold: float = RELEVANT_FROM) -> DataFrame:
+    """Per user, the distinct relevant test movies as one ascending array."""
     return (
-        test.where(F.col("rating") >= threshold)
-        .select("user_id", "movie_id")
-        .distinct()
+        relevant_pairs(test, threshold)
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("movie_id")).alias("movie_ids"))
     )

@@ -44,7 +44,7 @@ from marquee.operators.hybrid import (
 )
 from marquee.operators.metrics import list_quality, prediction_drop_rate, ranking_metrics, rmse
 from marquee.operators.ranking import exclude_seen, merge_cold_recs, recommend_from_candidates
-from marquee.operators.splitting import relevant_items, split_ratings, test_part, train_part
+from marquee.operators.splitting import relevant_pairs, split_ratings, test_part, train_part
 from marquee.operators.stats import COLD_THRESHOLD, segment_users, side_by_side
 from marquee.session import work_root
 from marquee.sources.outputs import write_catalog, write_recs
@@ -71,7 +71,7 @@ def model_quality(
     uf, itf = factor_tables(model)
     predictions = predict_pairs(test, uf, itf)
     lists = top_k_for_users(test.select("user_id").distinct(), uf, itf, k)
-    ranking = ranking_metrics(lists, relevant_items(test), k)
+    ranking = ranking_metrics(lists, relevant_pairs(test), k)
     return side_by_side(
         rmse(predictions).select("rmse"),
         prediction_drop_rate(test, uf, itf).select("drop_pct"),
