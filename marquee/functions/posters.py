@@ -89,3 +89,19 @@ def fallback_poster_url(
         poster_seed(t).cast("string"),
         F.lit("&nologo=true"),
     )
+
+
+def poster_url_sql(title: str, genres: str, base: str = DEFAULT_POSTER_BASE) -> str:
+    """The generated-poster address as a DuckDB SQL expression (reference SQL)."""
+    whens = " ".join(f"WHEN '{g}' THEN '{st}'" for g, st in GENRE_STYLES.items())
+    style = (
+        f"CASE WHEN {genres} IS NULL OR {genres} = '' THEN '{GENRE_STYLES[EMPTY_GENRES_STYLE_OF]}' "
+        f"ELSE CASE split_part({genres}, '|', 1) {whens} ELSE '{GENERIC_STYLE}' END END"
+    )
+    key = rf"regexp_replace(split_part({title}, '(', 1), '^\s+|\s+$', '', 'g')"
+    seed = f"CAST(CAST('0x' || substr(md5({title}), 1, 8) AS BIGINT) % 1000000 AS VARCHAR)"
+    prompt = f"{key} || ', ' || {style} || '{PROMPT_SUFFIX}'"
+    return (
+        f"'{base.rstrip('/')}/prompt/' || replace(url_encode({prompt}), '%2F', '/') "
+        f"|| '?width=500&height=750&seed=' || {seed} || '&nologo=true'"
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.posters import DEFAULT_POSTER_BASE, fallback_poster_url
+from marquee.functions.posters import DEFAULT_POSTER_BASE, fallback_poster_url, poster_url_sql
 from marquee.functions.titles import search_key
 from marquee.operators.ranking import rank_desc
 from marquee.operators.stats import side_by_side
@@ -21,6 +21,39 @@ DEFAULT_LIMIT = 10
 MAX_LIMIT = 50
 DEFAULT_IMAGE_BASE = "https://image.tmdb.org/t/p/w500"
 
+SERVE_MOVIE_DETAILS_SQL = """
+SELECT l.request_id, l.movie_id, m.title, m.genres
+FROM lookups l JOIN movies m ON m.movie_id = l.movie_id
+WHERE l.route = 'movie'
+"""
+
+FALLBACK_POSTERS_SQL = f"""
+SELECT movie_id, {poster_url_sql("title", "genres")} AS poster_url
+FROM movies WHERE title IS NOT NULL
+"""
+
+ENRICH_MOVIES_SQL = rf"""
+WITH fm AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY search_key ORDER BY match_order, tmdb_id) AS rn
+    FROM movie_metadata
+  ) WHERE rn = 1
+),
+k AS (
+  SELECT movie_id, title, genres,
+         regexp_replace(split_part(title, '(', 1), '^\s+|\s+$', '', 'g') AS search_key
+  FROM movies WHERE title IS NOT NULL
+)
+SELECT k.movie_id, fm.tmdb_id,
+       coalesce(fm.overview, '') AS overview,
+       coalesce(fm.release_date, '') AS release_date,
+       coalesce(fm.vote_average, 0.0) AS vote_average,
+       CASE WHEN fm.tmdb_id IS NOT NULL AND fm.poster_path IS NOT NULL AND fm.poster_path <> ''
+            THEN '{DEFAULT_IMAGE_BASE}' || fm.poster_path
+            ELSE {poster_url_sql("k.title", "k.genres")} END AS poster_url
+FROM k LEFT JOIN fm ON fm.search_key = k.search_key
+"""
+
 
 def clamped_limit(limit: F.Column, default: int = DEFAULT_LIMIT, most: int = MAX_LIMIT) -> F.Column:
     """``greatest(1, least(coalesce(limit, default), most))``."""

@@ -21,6 +21,34 @@ from marquee.session import fresh_dir
 from marquee.sources import files, lines, outputs
 from marquee.sources.tables import read_table
 
+CONTENT_RECS_AS_WRITTEN_SQL = (
+    f"SELECT user_id, movie_id, score FROM ({content.RECOMMEND_CONTENT_SQL})"
+)
+
+PUBLISHED_RECS_SQL = f"SELECT user_id, movie_id, score, rec_rank FROM ({content.RECOMMEND_CONTENT_SQL})"
+
+CATALOG_AS_WRITTEN_SQL = (
+    f"SELECT movie_id, title, array_to_string(genres, '|') AS genres FROM ({cleaning.CLEAN_MOVIES_SQL})"
+)
+
+TOP_N_RATINGS_SQL = f"""
+SELECT user_id, CAST(rn AS INTEGER) AS rn, movie_id, rating FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, movie_id) AS rn
+  FROM ({cleaning.CLEAN_RATINGS_SQL})
+) WHERE rn <= 5
+"""
+
+CONTENT_LIST_PAIRS_SQL = f"""
+WITH recs AS ({content.RECOMMEND_CONTENT_SQL}),
+ms AS ({content.MOVIE_TOKEN_SETS_SQL}),
+items AS (SELECT r.user_id, r.movie_id, m.tokens FROM recs r JOIN ms m ON m.movie_id = r.movie_id)
+SELECT a.user_id, a.movie_id AS movie_a, b.movie_id AS movie_b,
+       1.0 - CASE WHEN len(a.tokens) = 0 OR len(b.tokens) = 0 THEN 0.0
+                  ELSE len(list_intersect(a.tokens, b.tokens))::DOUBLE
+                       / len(list_distinct(list_concat(a.tokens, b.tokens))) END AS distance
+FROM items a JOIN items b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+"""
+
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_ratings(read_table(spark, data_dir, "ratings"))

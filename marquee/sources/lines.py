@@ -13,6 +13,55 @@ from pyspark.sql import functions as F
 from marquee.functions.ids import decimal_number, whole_number
 
 DELIMITER = "::"
+
+READ_RATING_LINES_SQL = """
+SELECT line_id, f[1] AS user_id, f[2] AS movie_id, f[3] AS rating
+FROM (SELECT line_id, string_split(line, '::') AS f FROM rating_lines)
+WHERE len(f) >= 3
+"""
+
+_TRIM_SQL = r"regexp_replace({x}, '^[\x00-\x20\x7F]+|[\x00-\x20\x7F]+$', '', 'g')"
+_WHOLE_SQL = "CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END"
+_DECIMAL_SQL = (
+    r"CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN TRY_CAST({x} AS DOUBLE) END"
+)
+
+PARSED_RATING_LINES_SQL = f"""
+WITH p AS (SELECT line_id, line, string_split(line, '::') AS f FROM rating_lines),
+t AS (
+  SELECT line_id, line, len(f) AS n,
+         {_WHOLE_SQL.format(x=_TRIM_SQL.format(x="f[1]"))} AS user_id,
+         {_WHOLE_SQL.format(x=_TRIM_SQL.format(x="f[2]"))} AS movie_id,
+         {_DECIMAL_SQL.format(x=_TRIM_SQL.format(x="f[3]"))} AS rating
+  FROM p
+)
+SELECT line_id, line, user_id, movie_id, rating,
+       CASE WHEN n < 3 THEN 'too_few_fields'
+            WHEN user_id IS NULL THEN 'bad_user'
+            WHEN movie_id IS NULL THEN 'bad_movie'
+            WHEN rating IS NULL OR isnan(rating) THEN 'bad_rating' END AS reason
+FROM t
+"""
+
+RATING_LINE_REJECTS_SQL = f"SELECT line_id, line, reason FROM ({PARSED_RATING_LINES_SQL}) WHERE reason IS NOT NULL"
+
+LOAD_DATASET_SQL = f"SELECT user_id, movie_id, rating FROM ({PARSED_RATING_LINES_SQL}) WHERE reason IS NULL"
+
+READ_MOVIE_LINES_SQL = f"""
+WITH d AS (
+  SELECT line_id,
+         array_to_string(list_transform(range(0, octet_length(raw)),
+           lambda i: chr(CAST('0x' || substr(hex(raw), 2 * i + 1, 2) AS INTEGER))), '') AS txt
+  FROM movie_lines
+),
+f AS (SELECT line_id, string_split(txt, '::') AS f FROM d),
+t AS (
+  SELECT line_id, {_WHOLE_SQL.format(x=_TRIM_SQL.format(x="f[1]"))} AS movie_id, f[2] AS title, f[3] AS genres
+  FROM f WHERE len(f) >= 3
+)
+SELECT * FROM t WHERE movie_id IS NOT NULL
+"""
 # Characters trimmed from both ends of a field: blanks and control characters.
 _EDGE = r"^[\x00-\x20\x7F]+|[\x00-\x20\x7F]+$"
 

@@ -6,8 +6,10 @@ import pytest
 
 from conftest import sf_dir
 from helpers import rows_of
-from marquee.operators import cleaning, content, splitting, stats
+from marquee.operators import cleaning, content, serving, splitting, stats
 from marquee.plans import queries as q
+from marquee.sources import lines
+from marquee.streaming import ratings_stream as rs
 
 CASES = {
     "dataset_stats": (q.dataset_stats, stats.DATASET_STATS_SQL),
@@ -30,6 +32,22 @@ CASES = {
     "relevant_items": (q.relevant_items, splitting.RELEVANT_ITEMS_SQL),
     "recommend_content": (q.recommend_content, content.RECOMMEND_CONTENT_SQL),
     "score_catalog": (q.score_catalog, content.SCORE_CATALOG_SQL),
+    "read_rating_lines": (q.read_rating_lines, lines.READ_RATING_LINES_SQL),
+    "rating_line_rejects": (q.rating_line_rejects, lines.RATING_LINE_REJECTS_SQL),
+    "load_dataset": (q.load_dataset, lines.LOAD_DATASET_SQL),
+    "read_movie_lines": (q.read_movie_lines, lines.READ_MOVIE_LINES_SQL),
+    "serve_movie_details": (q.movie_details, serving.SERVE_MOVIE_DETAILS_SQL),
+    "fallback_posters": (q.fallback_poster_urls, serving.FALLBACK_POSTERS_SQL),
+    "enrich_movies": (q.enrich_catalog, serving.ENRICH_MOVIES_SQL),
+    "write_recs": (q.write_recs, q.CONTENT_RECS_AS_WRITTEN_SQL),
+    "read_outputs": (q.read_outputs, q.CONTENT_RECS_AS_WRITTEN_SQL),
+    "publish_serving_tables": (q.publish_serving_tables, q.PUBLISHED_RECS_SQL),
+    "write_catalog": (q.write_catalog, q.CATALOG_AS_WRITTEN_SQL),
+    "top_n_ratings": (q.top_n_ratings, q.TOP_N_RATINGS_SQL),
+    "content_list_pairs": (q.content_list_pairs, q.CONTENT_LIST_PAIRS_SQL),
+    "stream_clean_ratings": (rs.stream_clean_ratings_job, rs.STREAM_CLEAN_RATINGS_SQL),
+    "stream_hourly_movie_ratings": (rs.stream_hourly_movie_ratings_job, rs.STREAM_HOURLY_MOVIE_RATINGS_SQL),
+    "stream_user_activity": (rs.stream_user_activity_job, rs.STREAM_USER_ACTIVITY_SQL),
 }
 
 
@@ -42,3 +60,53 @@ def test_matches_reference_sql(spark, duck_for, name, folder):
     want = rows_of(duck_for(d).execute(sql).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_movie_csv_matches_python_csv_module(spark, duck_for, folder):
+    import csv
+
+    d = sf_dir(folder)
+    want = []
+    for line_id, line in duck_for(d).execute("SELECT line_id, line FROM movie_csv").fetchall():
+        fields = next(csv.reader([line]))
+        if not fields or fields[0] == "movieId":
+            continue
+        raw_id = fields[0].strip()
+        if not raw_id.lstrip("+-").isdigit() or raw_id[:1] in "+-" and len(raw_id) == 1:
+            continue
+        title = fields[1] if len(fields) > 1 else None
+        genres = fields[2] if len(fields) > 2 else None
+        want.append((line_id, int(raw_id), title, genres))
+    got = rows_of(q.read_movie_csv(spark, d).collect())
+    assert got == rows_of(want)
+
+
+def test_approx_stats_within_bounds(spark, duck_for):
+    d = sf_dir("sf0.01")
+    est = q.approx_dataset_stats(spark, d).collect()[0]
+    exact = duck_for(d).execute(stats.DATASET_STATS_SQL).fetchone()
+    assert est.n_ratings == exact[2]
+    assert abs(est.n_users_est - exact[0]) <= 0.05 * exact[0]
+    assert abs(est.n_movies_est - exact[1]) <= 0.05 * exact[1]
+
+
+def test_approx_quantiles_within_rank_error(spark, duck_for):
+    import math
+
+    d = sf_dir("odd")
+    values = {}
+    for m, r in duck_for(d).execute(f"SELECT movie_id, rating FROM ({cleaning.CLEAN_RATINGS_SQL})").fetchall():
+        values.setdefault(m, []).append(r)
+    rows = q.approx_rating_quantiles(spark, d).collect()
+    assert {r.movie_id for r in rows} == set(values)
+    for r in rows:
+        vs = sorted(values[r.movie_id])
+        n = len(vs)
+        assert r.n == n
+        for qv, got in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            target = max(1, math.ceil(qv * n))
+            lo = sum(v < got for v in vs) + 1
+            hi = sum(v <= got for v in vs)
+            assert got in vs
+            assert lo - (0.01 * n + 1) <= target <= hi + (0.01 * n + 1)

@@ -112,11 +112,18 @@ def test_catalog_round_trip(spark, tmp_path):
         (2, None, None),
         (3, "Amélie | Pipe (2001)", ""),
         (4, "", "X"),
+        (5, "  Padded (1953) ", " A | b"),
     ]
     movies = spark.createDataFrame(rows, "movie_id BIGINT, title STRING, genres STRING")
     path = outputs.write_catalog(clean_movies(movies), str(tmp_path / "movies"))
     back = sorted(map(tuple, outputs.read_csv_folder(spark, path, outputs.CATALOG_SCHEMA).collect()))
-    assert back == [(1, 'Say "Hi", Bob (2000)', "A|B"), (2, None, ""), (3, "Amélie | Pipe (2001)", ""), (4, "", "X")]
+    assert back == [
+        (1, 'Say "Hi", Bob (2000)', "A|B"),
+        (2, None, ""),
+        (3, "Amélie | Pipe (2001)", ""),
+        (4, "", "X"),
+        (5, "  Padded (1953) ", " A | b"),
+    ]
     outputs.write_catalog(clean_movies(movies.where("movie_id = 1")), path, single_file=True)
     assert outputs.read_csv_folder(spark, path, outputs.CATALOG_SCHEMA).count() == 1
 
