@@ -47,7 +47,12 @@ def dot(a: F.Column | str, b: F.Column | str) -> F.Column:
 
 def predict_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
     """Add ``prediction`` to (user_id, movie_id, ...) rows whose user and movie both
-    have factors; other rows are dropped. Predictions are not clipped."""
+    have factors; other rows are dropped. Predictions are not clipped.
+
+    A heavy account's rows meet its single factor row in a shuffle join whose
+    oversized partition adaptive execution splits (skew join); the factor
+    side of that partition is small, one row per id.
+    """
     u = user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))
     i = item_factors.select(F.col("id").alias("movie_id"), F.col("features").alias("_if"))
     return (

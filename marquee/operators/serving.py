@@ -2,9 +2,10 @@
 
 A lookup log is a table of requests; each is answered by joins against the
 served recommendations and the catalog, so millions of requests are one
-distributed job instead of millions of point queries. Hot keys (a shared
-account asked for far more often than others) are left to adaptive skew
-join handling, which splits an oversized partition of the request side.
+distributed job instead of millions of point queries. A shared account or a
+popular movie asked for far more often than others is joined by
+``split_join``: its few answer rows are broadcast to the requests where they
+lie, instead of pulling all of its requests into one task.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from marquee.functions.posters import DEFAULT_POSTER_BASE, fallback_poster_url, poster_url_sql
 from marquee.functions.titles import search_key
 from marquee.operators.ranking import rank_desc
+from marquee.operators.skew import split_join
 from marquee.operators.stats import side_by_side
 
 DEFAULT_LIMIT = 10
@@ -61,7 +63,11 @@ def clamped_limit(limit: F.Column, default: int = DEFAULT_LIMIT, most: int = MAX
 
 
 def serve_recommendations(
-    lookups: DataFrame, served: DataFrame, movies: DataFrame, missing: str = "unknown"
+    lookups: DataFrame,
+    served: DataFrame,
+    movies: DataFrame,
+    missing: str = "unknown",
+    hot_split: bool = True,
 ) -> DataFrame:
     """Answer every ``recommend`` request with the user's best served recs.
 
@@ -70,6 +76,10 @@ def serve_recommendations(
     shows title ``Unknown`` and genres ``''``; with ``missing='drop'`` such
     rows are removed and the remaining ones re-ranked before the limit.
     Unknown users give no rows; repeated requests each get their rows.
+
+    With ``hot_split`` the requests of very frequent users are answered by
+    broadcasting those users' rows (``split_join``). That reads ``served``
+    twice, so pass a published or checkpointed table, not a long plan.
     """
     if missing not in ("unknown", "drop"):
         raise ValueError("missing must be 'unknown' or 'drop'")
@@ -94,8 +104,11 @@ def serve_recommendations(
             F.when(F.col("_in_catalog").isNull(), F.lit("Unknown")).otherwise(F.col("title")).alias("title"),
             F.when(F.col("_in_catalog").isNull(), F.lit("")).otherwise(F.col("genres")).alias("genres"),
         )
+    # No request asks for more than MAX_LIMIT rows, which also bounds the
+    # rows per user that a hot user's broadcast carries.
+    recs = recs.where(F.col("rec_rank") <= MAX_LIMIT)
     return (
-        requests.join(recs, "user_id")
+        (split_join(requests, recs, "user_id") if hot_split else requests.join(recs, "user_id"))
         .where(F.col("rec_rank") <= F.col("_limit"))
         .select(
             "request_id",
@@ -114,9 +127,8 @@ def serve_movie_details(lookups: DataFrame, movies: DataFrame) -> DataFrame:
     requests = lookups.where((F.col("route") == "movie") & F.col("movie_id").isNotNull()).select(
         "request_id", "movie_id"
     )
-    return requests.join(movies.select("movie_id", "title", "genres"), "movie_id").select(
-        "request_id", "movie_id", "title", "genres"
-    )
+    catalog = movies.select("movie_id", "title", "genres")
+    return split_join(requests, catalog, "movie_id").select("request_id", "movie_id", "title", "genres")
 
 
 def service_health(served: DataFrame, movies: DataFrame) -> DataFrame:
