@@ -45,12 +45,25 @@ def split_bucket(seed: int = SPLIT_SEED) -> F.Column:
 
 
 def split_ratings(
-    clean: DataFrame, seed: int = SPLIT_SEED, test_from: int = TEST_FROM_BUCKET
+    clean: DataFrame,
+    seed: int = SPLIT_SEED,
+    test_from: int = TEST_FROM_BUCKET,
+    method: str = "hash",
 ) -> DataFrame:
-    """Clean ratings with ``is_test``: the pair's bucket is ``test_from`` or more."""
-    return clean.select(
-        "user_id", "movie_id", "rating", (split_bucket(seed) >= test_from).alias("is_test")
-    )
+    """Clean ratings with ``is_test``.
+
+    ``method='hash'`` (default): a row is test when its pair's bucket is
+    ``test_from`` or more, the same on any partitioning, with all repeats of
+    a pair on one side. ``method='random'``: Spark's seeded per-row random
+    draw, as ``randomSplit`` does; it depends on how rows are partitioned.
+    """
+    if method == "random":
+        flag = F.rand(seed) >= test_from / 100.0
+    elif method == "hash":
+        flag = split_bucket(seed) >= test_from
+    else:
+        raise ValueError("method must be 'hash' or 'random'")
+    return clean.select("user_id", "movie_id", "rating", flag.alias("is_test"))
 
 
 def train_part(split: DataFrame) -> DataFrame:

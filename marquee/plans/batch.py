@@ -180,7 +180,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--alpha", type=float, default=DEFAULT_ALPHA)
     p.add_argument("--tune", action="store_true")
     args = p.parse_args(argv)
-    spark = SparkSession.builder.appName("marquee-batch").getOrCreate()
+    existing = SparkSession.getActiveSession()
+    spark = existing or SparkSession.builder.appName("marquee-batch").getOrCreate()
     try:
         ratings = spark.read.parquet(args.ratings_table)
         movies = spark.read.parquet(args.movies_table)
@@ -207,7 +208,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"batch job failed: {exc}", file=sys.stderr)
         return 1
     finally:
-        spark.stop()
+        if existing is None:
+            spark.stop()
 
 
 if __name__ == "__main__":

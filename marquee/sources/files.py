@@ -24,6 +24,7 @@ from marquee.sources.lines import (
     clean_rating_lines,
     read_movie_csv,
     read_movie_lines,
+    split_fields,
     trim_field,
 )
 
@@ -69,6 +70,33 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_delimited(
+    spark: SparkSession,
+    path: str,
+    columns: list[str],
+    delimiter: str = "::",
+    encoding: str = LATIN_1,
+) -> DataFrame:
+    """Read a delimited text file whose fields are named by position.
+
+    Each line's bytes are decoded with ``encoding`` and split on the literal
+    ``delimiter``; lines with fewer fields than ``columns`` are dropped and
+    extra fields are ignored. All values stay strings.
+    """
+    fields = split_fields(F.decode(F.col("raw"), encoding), delimiter)
+    return (
+        text_lines(spark, path)
+        .select(fields.alias("_f"))
+        .where(F.size("_f") >= len(columns))
+        .select(*[F.col("_f")[i].alias(c) for i, c in enumerate(columns)])
+    )
+
+
+def read_csv(spark: SparkSession, path: str, columns: list[str], encoding: str = "UTF-8") -> DataFrame:
+    """Read headered, RFC 4180 quoted CSV and keep the named columns (as strings)."""
+    return _csv(spark, path, encoding).select(*columns)
+
+
 def checked_ratings(ratings: DataFrame) -> DataFrame:
     """Fail on ids that do not fit 32 bits; keep them as bigint otherwise."""
     return ratings.select(

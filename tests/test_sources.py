@@ -185,3 +185,12 @@ def test_latest_ratings_upsert_is_idempotent(spark):
     twice = upsert_latest(merged, second)
     assert sorted(map(tuple, merged.collect())) == whole
     assert sorted(map(tuple, twice.collect())) == whole
+
+
+def test_read_delimited_and_read_csv(spark, tmp_path):
+    _write(tmp_path / "users.dat", "1::F::Zoë\n2::M\n3::M::Al::x\n".encode("latin-1"))
+    got = [tuple(r) for r in files.read_delimited(spark, str(tmp_path / "users.dat"), ["id", "g", "name"]).collect()]
+    assert sorted(got) == [("1", "F", "Zoë"), ("3", "M", "Al")]
+    _write(tmp_path / "m.csv", 'movieId,title,genres\n2,"Say ""Hi"", Bob (2000)",X\n'.encode())
+    got = files.read_csv(spark, str(tmp_path / "m.csv"), ["movieId", "title"]).collect()
+    assert [tuple(r) for r in got] == [("2", 'Say "Hi", Bob (2000)')]
