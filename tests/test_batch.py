@@ -1,8 +1,15 @@
-"""The command-line batch job reports failure with a non-zero status."""
+"""The batch job: its laws on real tables, and failure reporting."""
 
 from __future__ import annotations
 
-from marquee.plans import batch
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from conftest import sf_dir
+from marquee.operators.cleaning import clean_ratings
+from marquee.operators.content import recommend_content
+from marquee.plans import batch, queries
 
 
 def test_missing_input_fails_with_status_one(spark, tmp_path):
@@ -25,3 +32,38 @@ def test_rejects_alpha_outside_unit_interval(spark, tmp_path):
     except ValueError:
         return
     raise AssertionError("alpha 1.5 was accepted")
+
+
+def _check_list_laws(spark, recs, data_dir, top_n=10):
+    clean = clean_ratings(spark.read.parquet(f"{data_dir}/ratings.parquet"))
+    assert recs.join(clean, ["user_id", "movie_id"], "left_semi").count() == 0
+    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
+    checked = recs.withColumn("expected", F.row_number().over(w)).agg(
+        F.count_if(F.col("expected") != F.col("rec_rank")).alias("bad_rank"),
+        F.max("rec_rank").alias("max_rank"),
+    ).collect()[0]
+    assert checked.bad_rank == 0 and checked.max_rank <= top_n
+    assert recs.groupBy("user_id", "movie_id").count().where("count > 1").count() == 0
+    content = recommend_content(clean, spark.read.parquet(f"{data_dir}/movies.parquet"))
+    got = recs.where("source = 'content'").select("user_id", "movie_id", "score", "rec_rank")
+    want = content.select("user_id", "movie_id", "score", "rec_rank")
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("hybrid", [False, True])
+def test_batch_job_laws(spark, hybrid):
+    d = sf_dir("odd")
+    job = queries.train_and_recommend_hybrid if hybrid else queries.train_and_recommend
+    recs = job(spark, d).cache()
+    _check_list_laws(spark, recs, d)
+    sources = {r.source for r in recs.select("source").distinct().collect()}
+    assert sources == ({"hybrid", "content"} if hybrid else {"als", "content"})
+    if hybrid:
+        bounds = recs.where("source = 'hybrid'").agg(F.min("score"), F.max("score")).collect()[0]
+        assert 0.0 <= bounds[0] and bounds[1] <= 1.0
+
+
+def test_model_quality_laws(spark):
+    r = queries.model_quality_report(spark, sf_dir("sf0.01")).collect()[0]
+    assert r.rmse < 1.0 and r.drop_pct < 5
+    assert all(0.0 <= v <= 1.0 for v in (r.precision, r.recall, r.ndcg))
