@@ -150,15 +150,20 @@ def top_k_scores(
 
     Ranks order by score descending, then ``movie_id`` ascending. Blocks are
     sized from the two table counts so that no block, and so no task, grows
-    with the data. Each movie block is replicated once per user block, which
-    is the communication cost of a blocked matrix product.
+    with the data. Each movie block is replicated once per user block and
+    each user block once per movie block, which is the communication cost of
+    a blocked matrix product.
     """
     n_ub, n_ib = block_counts(user_factors, item_factors, user_block_rows, item_block_rows)
-    users = _blocks(user_factors, n_ub, "ub", "users")
-    items = _blocks(item_factors, n_ib, "ib", "items").withColumn(
-        "ub", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1)).cast("array<bigint>"))
-    )
-    pairs = users.join(items, "ub").repartition(n_ub * n_ib)
+
+    def every(n: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))
+
+    # Each user block is sent to every movie block and vice versa; the join on
+    # (ub, ib) then meets every block pair exactly once, in one shuffle.
+    users = _blocks(user_factors, n_ub, "ub", "users").withColumn("ib", every(n_ib))
+    items = _blocks(item_factors, n_ib, "ib", "items").withColumn("ub", every(n_ub))
+    pairs = users.join(items, ["ub", "ib"])
     partial = pairs.mapInArrow(_block_top_k(k), _SCORES_SCHEMA)
     return top_n_per_user(partial, k, score="score", rank_col=rank_col)
 
