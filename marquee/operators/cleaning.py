@@ -140,6 +140,33 @@ def upsert_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_ratings(current.select(*cols).unionByName(batch.select(*cols)))
 
 
+def merge_in_batches(
+    spark, log: DataFrame, table_root: str, boundaries: list
+) -> str:
+    """Build the latest-ratings table by merging the log in ``logged_at`` batches.
+
+    Batch ``i`` holds the rows logged before ``boundaries[i]`` (and at or after
+    the previous boundary); the last batch holds the rest. Each merge writes
+    a new table version under ``table_root`` and the next merge reads it, the
+    way a daily job would. Returns the path of the final version.
+    """
+    edges = [None, *boundaries, None]
+    current = None
+    path = ""
+    for i in range(len(edges) - 1):
+        lo, hi = edges[i], edges[i + 1]
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("logged_at") >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col("logged_at") < F.lit(hi))
+        batch = clean_rating_rows(log).where(cond)
+        merged = latest_ratings(batch) if current is None else upsert_latest(current, batch)
+        path = write_latest(f"{table_root}/v{i}", merged)
+        current = spark.read.parquet(path)
+    return path
+
+
 def write_latest(table_path: str, merged: DataFrame) -> str:
     """Write a merged latest-ratings table, laid out by pair, to a new folder."""
     (

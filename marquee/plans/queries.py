@@ -144,9 +144,16 @@ def parse_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current rating per pair, written as a keyed table and read back."""
-    merged = cleaning.latest_ratings(read_table(spark, data_dir, "ratings"))
-    path = cleaning.write_latest(fresh_dir(spark, "latest_ratings"), merged)
+    """Current rating per pair, built by upserting the log in two logging-time batches.
+
+    The batch boundary is the approximate median ``logged_at``; the final
+    table version is read back.
+    """
+    log = read_table(spark, data_dir, "ratings")
+    median = log.agg(F.percentile_approx("logged_at", 0.5).alias("m")).collect()[0]["m"]
+    path = cleaning.merge_in_batches(
+        spark, log, fresh_dir(spark, "latest_ratings"), [median] if median is not None else []
+    )
     return spark.read.parquet(path)
 
 
@@ -181,7 +188,11 @@ def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lines.rating_line_rejects(read_table(spark, data_dir, "rating_lines"))
+    """Rejected rating lines, written to a quarantine table beside the clean ratings."""
+    _, quarantine = lines.ingest_rating_lines(
+        read_table(spark, data_dir, "rating_lines"), fresh_dir(spark, "rating_lines")
+    )
+    return spark.read.parquet(quarantine)
 
 
 def read_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,6 +142,25 @@ def rating_line_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def ingest_rating_lines(lines: DataFrame, out_dir: str, line_col: str = "line") -> tuple[str, str]:
+    """Write clean typed ratings and a quarantine table of rejected lines.
+
+    Both come from one parse of the lines, persisted so it is not repeated:
+    ``<out_dir>/ratings`` holds ``(user_id, movie_id, rating)`` and
+    ``<out_dir>/quarantine`` holds ``(line_id, line, reason)``.
+    """
+    parsed = parse_rating_lines(lines, line_col).persist()
+    ratings_path, quarantine_path = f"{out_dir}/ratings", f"{out_dir}/quarantine"
+    parsed.where(F.col("reason").isNull()).select("user_id", "movie_id", "rating").write.mode(
+        "overwrite"
+    ).parquet(ratings_path)
+    parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode(
+        "overwrite"
+    ).parquet(quarantine_path)
+    parsed.unpersist()
+    return ratings_path, quarantine_path
+
+
 def read_movie_lines(lines: DataFrame, raw_col: str = "raw", encoding: str = "ISO-8859-1") -> DataFrame:
     """Decode ``movie::title::genres`` byte lines and split them.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators.cleaning import clean_movies, latest_ratings, upsert_latest
 from marquee.sources import files, lines, outputs
@@ -194,3 +195,36 @@ def test_read_delimited_and_read_csv(spark, tmp_path):
     _write(tmp_path / "m.csv", 'movieId,title,genres\n2,"Say ""Hi"", Bob (2000)",X\n'.encode())
     got = files.read_csv(spark, str(tmp_path / "m.csv"), ["movieId", "title"]).collect()
     assert [tuple(r) for r in got] == [("2", 'Say "Hi", Bob (2000)')]
+
+
+def test_ingest_writes_clean_and_quarantine(spark, tmp_path):
+    df = spark.createDataFrame([(1, "1::2::3::4"), (2, "x::2::3::4"), (3, "5::6")], "line_id BIGINT, line STRING")
+    r, qpath = lines.ingest_rating_lines(df, str(tmp_path / "ingest"))
+    assert [tuple(x) for x in spark.read.parquet(r).collect()] == [(1, 2, 3.0)]
+    assert sorted((x.line_id, x.reason) for x in spark.read.parquet(qpath).collect()) == [
+        (2, "bad_user"),
+        (3, "too_few_fields"),
+    ]
+
+
+def test_merging_in_batches_equals_one_pass(spark, tmp_path):
+    import datetime as dt
+
+    from marquee.operators.cleaning import merge_in_batches
+
+    base = dt.datetime(2020, 1, 1)
+    rows = [
+        (u, m, float((u + m + k) % 5), base + dt.timedelta(days=k), base + dt.timedelta(days=k, hours=u))
+        for k in range(12)
+        for u in range(1, 4)
+        for m in range(1, 3)
+    ]
+    log = spark.createDataFrame(
+        rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, logged_at TIMESTAMP"
+    )
+    one = sorted(map(tuple, latest_ratings(log).collect()))
+    edges = [base + dt.timedelta(days=3), base + dt.timedelta(days=8)]
+    path = merge_in_batches(spark, log, str(tmp_path / "latest"), edges)
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == one
+    again = upsert_latest(spark.read.parquet(path), log.where(F.col("logged_at") >= F.lit(edges[1])))
+    assert sorted(map(tuple, again.collect())) == one
