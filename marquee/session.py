@@ -3,8 +3,8 @@
 Jobs that cut lineage or write intermediate tables put them under the folder
 named by ``spark.checkpoint.dir``, which on a cluster is shared storage that
 survives the loss of an executor. Only when that setting is missing does a
-job fall back to a folder under the SQL warehouse directory, and it records
-the choice on the session so that later jobs agree.
+job fall back to a folder under the SQL warehouse directory, which on a
+cluster is shared storage too.
 """
 
 from __future__ import annotations
@@ -17,12 +17,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared work folder: ``spark.checkpoint.dir``, set if it was unset."""
+    """The shared work folder: ``spark.checkpoint.dir``, or a warehouse folder if unset.
+
+    The session's SparkContext is given a checkpoint directory under that
+    folder when it has none, so ``DataFrame.checkpoint`` and model
+    checkpoints work.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_marquee_work"
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_marquee_work"
     root = root.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")

@@ -67,3 +67,16 @@ def test_model_quality_laws(spark):
     r = queries.model_quality_report(spark, sf_dir("sf0.01")).collect()[0]
     assert r.rmse < 1.0 and r.drop_pct < 5
     assert all(0.0 <= v <= 1.0 for v in (r.precision, r.recall, r.ndcg))
+
+
+def test_fitted_model_beats_training_mean(spark):
+    from marquee.operators import als, factors, metrics, splitting
+
+    d = sf_dir("sf0.01")
+    split = splitting.split_ratings(clean_ratings(spark.read.parquet(f"{d}/ratings.parquet")))
+    train, test = splitting.train_part(split), splitting.test_part(split)
+    uf, itf = als.factor_tables(als.fit_als(train))
+    model_rmse = metrics.rmse(factors.predict_pairs(test, uf, itf)).collect()[0].rmse
+    mean = train.agg(F.avg("rating")).collect()[0][0]
+    base = metrics.rmse(test.withColumn("prediction", F.lit(mean))).collect()[0].rmse
+    assert model_rmse < 1.0 and model_rmse < base

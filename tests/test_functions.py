@@ -107,3 +107,13 @@ def test_fallback_poster_url(spark):
         expect("Blank (2000)", GENRE_STYLES["Drama"]),
         expect("Odd (2001)", "cinematic movie poster"),
     ]
+
+
+def test_work_root_uses_checkpoint_setting(spark):
+    from marquee.session import fresh_dir, work_root
+
+    root = work_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    a, b = fresh_dir(spark, "job"), fresh_dir(spark, "job")
+    assert a != b and a.startswith(root + "/job/")
+    assert spark.sparkContext.getCheckpointDir() is not None
