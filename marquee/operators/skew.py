@@ -41,7 +41,7 @@ def hot_keys(big: DataFrame, keys: list[str], fraction: float = HOT_FRACTION) ->
         present = present & F.col(k).isNotNull()
     keyed = big.select(*keys).where(present)
     counts = keyed.groupBy(*keys).agg(F.count("*").alias("_n"))
-    total = keyed.agg(F.count("*").alias("_total"))
+    total = counts.agg(F.sum("_n").alias("_total"))
     return (
         counts.join(F.broadcast(total), how="inner")
         .where(F.col("_n") > F.col("_total") * fraction)
