@@ -6,12 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ["ratings", "rating_lines", "movies", "movie_lines", "movie_csv", "movie_metadata", "viewers", "lookups"]
-
-
-def sf_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
+from helpers import TABLES
 
 
 @pytest.fixture(scope="session")

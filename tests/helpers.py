@@ -2,6 +2,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+
+DATA_ROOT = os.environ["TEST_DATA_DIR"]
+TABLES = ["ratings", "rating_lines", "movies", "movie_lines", "movie_csv", "movie_metadata", "viewers", "lookups"]
+
+
+def sf_dir(name: str) -> str:
+    """A scale folder (``sf0.01``, ``odd``...) under the test data root."""
+    return os.path.join(DATA_ROOT, name)
 
 
 def norm(v):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from helpers import sf_dir
 from marquee.operators.cleaning import clean_ratings
 from marquee.operators.content import recommend_content
 from marquee.plans import batch, queries

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import sf_dir
-from helpers import rows_of
+from helpers import rows_of, sf_dir
 from marquee.operators import cleaning, content, serving, splitting, stats
 from marquee.plans import queries as q
 from marquee.sources import lines
