@@ -22,7 +22,6 @@ from marquee.operators.stats import dataset_stats
 from marquee.sources.lines import (
     CSV_OPTIONS,
     clean_rating_lines,
-    read_movie_csv,
     read_movie_lines,
     split_fields,
     trim_field,
@@ -149,7 +148,3 @@ def load_dataset(spark: SparkSession, data_dir: str, encoding: str = LATIN_1) ->
         )
     return Dataset(ratings, movies, dataset_stats(ratings))
 
-
-def read_csv_lines(lines: DataFrame) -> DataFrame:
-    """Parse a table of CSV catalog lines (see ``read_movie_csv``)."""
-    return read_movie_csv(lines)
