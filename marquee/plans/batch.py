@@ -61,16 +61,22 @@ class BatchResult:
 
 
 def model_quality(
-    model: ALSModel, test: DataFrame, k: int = 10
+    model: ALSModel, test: DataFrame, k: int = 10, top: DataFrame | None = None
 ) -> DataFrame:
     """RMSE, drop percent and precision/recall/NDCG at ``k`` on held-out rows.
 
     Ranking lists are the model's top ``k`` over all movies, seen ones
-    included, for every test user the model knows.
+    included, for every test user the model knows. ``top`` may pass an
+    already computed top-k' table with k' >= k (its first ``k`` positions
+    are the top ``k``), which saves a second scoring pass.
     """
     uf, itf = factor_tables(model)
     predictions = predict_pairs(test, uf, itf)
-    lists = top_k_for_users(test.select("user_id").distinct(), uf, itf, k)
+    test_users = test.select("user_id").distinct()
+    if top is None:
+        lists = top_k_for_users(test_users, uf, itf, k)
+    else:
+        lists = top.where(F.col("pos") <= k).join(test_users, "user_id", "left_semi")
     ranking = ranking_metrics(lists, relevant_pairs(test), k)
     return side_by_side(
         rmse(predictions).select("rmse"),
@@ -80,11 +86,17 @@ def model_quality(
 
 
 def als_recommendations(
-    model: ALSModel, clean: DataFrame, top_n: int = 10, over_fetch: int = 3
+    model: ALSModel,
+    clean: DataFrame,
+    top_n: int = 10,
+    over_fetch: int = 3,
+    top: DataFrame | None = None,
 ) -> DataFrame:
     """Each modelled user's best unseen movies among their top ``over_fetch * top_n``."""
-    uf, itf = factor_tables(model)
-    candidates = top_k_scores(uf, itf, over_fetch * top_n)
+    if top is None:
+        uf, itf = factor_tables(model)
+        top = top_k_scores(uf, itf, over_fetch * top_n)
+    candidates = top.where(F.col("pos") <= over_fetch * top_n)
     return recommend_from_candidates(candidates, clean, top_n, "als")
 
 
@@ -97,12 +109,16 @@ def hybrid_recommendations(
     over_fetch: int = 5,
     alpha: float = DEFAULT_ALPHA,
     cold_threshold: int = COLD_THRESHOLD,
+    top: DataFrame | None = None,
 ) -> DataFrame:
     """Blended lists for warm users in the model, content lists for cold users."""
     check_alpha(alpha)
-    uf, itf = factor_tables(model)
     warm = segment_users(clean, cold_threshold).where(~F.col("is_cold")).select("user_id")
-    top = top_k_for_users(warm, uf, itf, over_fetch * top_n)
+    if top is None:
+        uf, itf = factor_tables(model)
+        top = top_k_for_users(warm, uf, itf, over_fetch * top_n)
+    else:
+        top = top.where(F.col("pos") <= over_fetch * top_n).join(warm, "user_id", "left_semi")
     candidates = exclude_seen(top.select("user_id", "movie_id", F.col("score").alias("als_score")), clean)
     blended = blend_scores(attach_content_score(candidates, clean, movies), alpha)
     return recommend_hybrid(blended, content, top_n)
@@ -141,14 +157,22 @@ def train_and_recommend(
     if model is None:
         model = fit_als(train, rank=rank, max_iter=max_iter, reg_param=reg_param)
 
+    # One scoring pass serves both the candidates and the evaluation lists;
+    # it is checkpointed so that neither recomputes it.
+    over_fetch = 5 if hybrid else 3
+    uf, itf = factor_tables(model)
+    top = top_k_scores(uf, itf, max(over_fetch * top_n, k)).checkpoint()
+
     content = recommend_content(clean, movies, top_n, cold_threshold)
     if hybrid:
-        recs = hybrid_recommendations(model, clean, movies, content, top_n, 5, alpha, cold_threshold)
+        recs = hybrid_recommendations(
+            model, clean, movies, content, top_n, over_fetch, alpha, cold_threshold, top
+        )
     else:
-        recs = merge_cold_recs(als_recommendations(model, clean, top_n, 3), content)
+        recs = merge_cold_recs(als_recommendations(model, clean, top_n, over_fetch, top), content)
     recs = recs.checkpoint()
 
-    quality = model_quality(model, test, k)
+    quality = model_quality(model, test, k, top)
     metrics = side_by_side(quality, list_quality(recs, movies))
 
     recs_path = write_recs(recs, f"{out_dir}/user_recs")
