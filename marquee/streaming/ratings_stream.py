@@ -107,9 +107,11 @@ def clean_ingest_batch(paths: StreamPaths):
             .agg(F.min("logged_at").alias("logged_at"))
         )
         if _has_data(spark, paths.table):
+            # Only earlier batches count, so a replayed batch writes exactly
+            # what it wrote the first time.
             earlier = (
                 spark.read.parquet(paths.table)
-                .where(F.col(BATCH_COL) != batch_id)
+                .where(F.col(BATCH_COL) < batch_id)
                 .select(*DEDUP_KEY)
             )
             deduped = deduped.join(earlier, DEDUP_KEY, "left_anti")

@@ -136,3 +136,21 @@ def test_clean_ingest_drops_repeats_and_keeps_rejects(spark, tmp_path):
     )
     assert got == want
     assert spark.read.parquet(paths.rejects).count() == 3
+
+
+def test_replayed_batches_change_nothing(spark, tmp_path):
+    rows0 = _rows(7)
+    batch0, batch1 = _batch(spark, rows0), _batch(spark, _rows(8) + rows0[:5])
+    for name, make, read in [
+        ("clean", rs.clean_ingest_batch, rs.read_clean_table),
+        ("hourly", rs.hourly_partials_batch, rs.read_hourly_movie_ratings),
+        ("activity", rs.activity_partials_batch, rs.read_user_activity),
+    ]:
+        paths = _paths(tmp_path, "replay-" + name)
+        handle = make(paths)
+        handle(batch0, 0)
+        handle(batch1, 1)
+        once = rows_of(read(spark, paths.table).collect())
+        handle(batch1, 1)  # the same batch delivered again after a restart
+        handle(batch0, 0)
+        assert rows_of(read(spark, paths.table).collect()) == once
