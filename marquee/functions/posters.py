@@ -92,7 +92,7 @@ def fallback_poster_url(
 
 
 def poster_url_sql(title: str, genres: str, base: str = DEFAULT_POSTER_BASE) -> str:
-    """The generated-poster address as a DuckDB SQL expression (reference SQL)."""
+    """The generated-poster address as a DuckDB SQL expression, for test SQL."""
     whens = " ".join(f"WHEN '{g}' THEN '{st}'" for g, st in GENRE_STYLES.items())
     style = (
         f"CASE WHEN {genres} IS NULL OR {genres} = '' THEN '{GENRE_STYLES[EMPTY_GENRES_STYLE_OF]}' "

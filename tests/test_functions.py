@@ -27,7 +27,7 @@ def test_genre_tokens_keep_case_blanks_and_repeats(spark):
     assert one(spark, primary_genre(genre_tokens("x")), rows=[("A|B",), (None,)]) == ["A", None]
 
 
-def test_jaccard_reference_examples(spark):
+def test_jaccard_worked_examples(spark):
     profile = F.array(*[F.lit(g) for g in ["Action", "Sci-Fi", "Thriller", "Adventure"]])
     rows = [("Action|Sci-Fi|War",), ("Action|Adventure|Sci-Fi|Fantasy",)]
     got = one(spark, jaccard(genre_set("x"), profile), rows=rows)
