@@ -1,4 +1,4 @@
-"""Each job over the whole tables equals its reference SQL run in DuckDB."""
+"""Each job over the whole tables equals its SQL definition run in DuckDB."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, duck_for, name, folder):
+def test_matches_sql_definition(spark, duck_for, name, folder):
     job, sql = CASES[name]
     d = sf_dir(folder)
     got = rows_of(job(spark, d).collect())
