@@ -50,6 +50,18 @@ from marquee.session import work_root
 from marquee.sources.outputs import write_catalog, write_recs
 
 
+# Session settings for large runs: adaptive execution coalesces small
+# partitions, broadcasts sides that turn out small and splits skewed join
+# partitions; input splits and shuffle partitions aim at about 256 MB.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
 @dataclass
 class BatchResult:
     recs: DataFrame
@@ -205,7 +217,13 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--tune", action="store_true")
     args = p.parse_args(argv)
     existing = SparkSession.getActiveSession()
-    spark = existing or SparkSession.builder.appName("marquee-batch").getOrCreate()
+    if existing is None:
+        builder = SparkSession.builder.appName("marquee-batch")
+        for key, value in SCALE_SETTINGS.items():
+            builder = builder.config(key, value)
+        spark = builder.getOrCreate()
+    else:
+        spark = existing
     try:
         ratings = spark.read.parquet(args.ratings_table)
         movies = spark.read.parquet(args.movies_table)
