@@ -154,3 +154,13 @@ def test_replayed_batches_change_nothing(spark, tmp_path):
         handle(batch1, 1)  # the same batch delivered again after a restart
         handle(batch0, 0)
         assert rows_of(read(spark, paths.table).collect()) == once
+
+
+def test_compacted_partials_read_the_same(spark, tmp_path):
+    paths = _paths(tmp_path, "compact")
+    handle = rs.activity_partials_batch(paths)
+    handle(_batch(spark, _rows(9)), 0)
+    handle(_batch(spark, _rows(10)), 1)
+    before = rows_of(rs.read_user_activity(spark, paths.table).collect())
+    out = rs.compact(spark, paths.table, rs.read_user_activity, str(tmp_path / "compacted"))
+    assert rows_of(spark.read.parquet(out).collect()) == before
