@@ -7,10 +7,11 @@ id, written in overwrite mode, so when a failed batch is replayed after a
 restart from the checkpoint it replaces its own earlier partial output:
 nothing is lost and nothing is counted twice.
 
-The aggregating jobs write per-batch *partial* aggregates (counts, sums,
-maxima) and need no state store: a late row simply adds a partial row for
-its own window, which is how window updates are emitted as late data
-arrives. Readers fold the partials into the final answer with one small
+The hourly and per-user jobs write per-batch *partial* aggregates (counts,
+sums, maxima) and need no state store: a late row simply adds a partial row
+for its own window, which is how window updates are emitted as late data
+arrives. The clean ingest keeps one state entry per event to drop repeated
+deliveries. Readers fold the batch outputs into the final answer with one
 aggregation; :func:`compact` can fold them into a single folder.
 """
 
@@ -73,13 +74,6 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH_COL}={batch_id}"
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    try:
-        return len(spark.read.parquet(path).inputFiles()) > 0
-    except Exception:
-        return False
-
-
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -92,48 +86,66 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 # Clean ingest ------------------------------------------------------------------
 
 
-def clean_ingest_batch(paths: StreamPaths):
-    """The ``foreachBatch`` handler of :func:`stream_clean_ratings`."""
+def write_batch(paths: StreamPaths):
+    """``foreachBatch`` handler that writes a micro-batch to its batch-id folder."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if paths.rejects:
-            batch.where(~F.coalesce(is_clean_rating(), F.lit(False))).write.mode("overwrite").parquet(
-                _batch_dir(paths.rejects, batch_id)
-            )
-        deduped = (
-            batch.where(is_clean_rating())
-            .groupBy(*DEDUP_KEY)
-            .agg(F.min("logged_at").alias("logged_at"))
-        )
-        if _has_data(spark, paths.table):
-            # Only earlier batches count, so a replayed batch writes exactly
-            # what it wrote the first time.
-            earlier = (
-                spark.read.parquet(paths.table)
-                .where(F.col(BATCH_COL) < batch_id)
-                .select(*DEDUP_KEY)
-            )
-            deduped = deduped.join(earlier, DEDUP_KEY, "left_anti")
-        deduped.write.mode("overwrite").parquet(_batch_dir(paths.table, batch_id))
+        batch.write.mode("overwrite").parquet(_batch_dir(paths.table, batch_id))
 
     return handle
 
 
 def stream_clean_ratings(spark: SparkSession, source: DataFrame, paths: StreamPaths, available_now: bool = True):
-    """Append clean, de-duplicated rating events to a table; rejects kept apart.
+    """Ingest clean, de-duplicated rating events; keep rejected rows apart.
 
     A row is rejected when an id or the rating is missing or the rating is
-    NaN. Copies of an event (same user, movie, rating and rating time) are
-    kept once, with the earliest ``logged_at`` among the copies of its batch;
-    copies in later batches are dropped against the table. Events arrive in
-    logging order, so the first delivery kept is the earliest.
+    NaN; rejects go to a Parquet file sink (exactly once through its own
+    checkpoint). Copies of an event (same user, movie, rating and rating
+    time) are folded by a stateful streaming aggregation that keeps the
+    earliest ``logged_at`` per event: each micro-batch looks up only its own
+    events in the state store, and emits an event when it is new or when an
+    earlier copy arrives. The emitted rows are appended to the table by batch
+    id; ``read_clean_table`` keeps the earliest row per event.
+
+    For very many distinct events, use the RocksDB state store provider
+    (``spark.sql.streaming.stateStore.providerClass``).
     """
-    return _run(source, clean_ingest_batch(paths), paths.checkpoint, available_now)
+    events = (
+        source.where(is_clean_rating())
+        .groupBy(*DEDUP_KEY)
+        .agg(F.min("logged_at").alias("logged_at"))
+    )
+    clean_query = (
+        events.writeStream.outputMode("update")
+        .foreachBatch(write_batch(paths))
+        .option("checkpointLocation", paths.checkpoint + "/clean")
+    )
+    queries = []
+    if paths.rejects:
+        rejects = source.where(~F.coalesce(is_clean_rating(), F.lit(False)))
+        queries.append(
+            rejects.writeStream.format("parquet")
+            .option("path", paths.rejects)
+            .option("checkpointLocation", paths.checkpoint + "/rejects")
+        )
+    queries.append(clean_query)
+    started = []
+    for writer in queries:
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        started.append(writer.start())
+    if available_now:
+        for q in started:
+            q.awaitTermination()
+    return started[-1]
 
 
 def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*DEDUP_KEY, "logged_at")
+    """One row per event with its earliest ``logged_at`` over all batches."""
+    return (
+        spark.read.parquet(table)
+        .groupBy(*DEDUP_KEY)
+        .agg(F.min("logged_at").alias("logged_at"))
+    )
 
 
 # Hourly movie ratings --------------------------------------------------------------

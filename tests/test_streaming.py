@@ -122,11 +122,18 @@ def test_hourly_counts_include_late_rows(spark, tmp_path):
 
 
 def test_clean_ingest_drops_repeats_and_keeps_rejects(spark, tmp_path):
-    first, second = _rows(6), _rows(6)[:10]
-    src = _source(spark, tmp_path, [first, second])
+    first = _rows(6)
+    # a later batch repeats deliveries, one of them logged earlier than the first copy
+    early = first[3][:4] + (first[3][4] - dt.timedelta(seconds=5),)
+    second = first[:10] + [early]
+    src = _source(spark, tmp_path, [first])
+    live = tmp_path / "live"
+    _copy_parts(spark, src, live, ["part0"])
     paths = _paths(tmp_path, "clean")
-    rs.stream_clean_ratings(spark, _stream(spark, src), paths)
-    rs.stream_clean_ratings(spark, _stream(spark, src), paths)
+    rs.stream_clean_ratings(spark, _stream(spark, live), paths)
+    _write_part(live, "part1", second)
+    rs.stream_clean_ratings(spark, _stream(spark, live), paths)
+    rs.stream_clean_ratings(spark, _stream(spark, live), paths)
     got = rows_of(rs.read_clean_table(spark, paths.table).collect())
     want = rows_of(
         _all(spark, [first, second])
@@ -142,7 +149,7 @@ def test_replayed_batches_change_nothing(spark, tmp_path):
     rows0 = _rows(7)
     batch0, batch1 = _batch(spark, rows0), _batch(spark, _rows(8) + rows0[:5])
     for name, make, read in [
-        ("clean", rs.clean_ingest_batch, rs.read_clean_table),
+        ("clean", rs.write_batch, rs.read_clean_table),
         ("hourly", rs.hourly_partials_batch, rs.read_hourly_movie_ratings),
         ("activity", rs.activity_partials_batch, rs.read_user_activity),
     ]:
