@@ -45,7 +45,8 @@ FROM t
 """
 
 LATEST_RATINGS_SQL = """
-SELECT user_id, movie_id, rating, rated_at, logged_at FROM (
+SELECT user_id, movie_id, rating, CAST(rated_at AS TIMESTAMP) AS rated_at,
+       CAST(logged_at AS TIMESTAMP) AS logged_at FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
                                ORDER BY logged_at DESC, rated_at DESC, rating DESC) AS rn
   FROM ratings

@@ -35,17 +35,20 @@ WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND NO
 """
 
 STREAM_CLEAN_RATINGS_SQL = f"""
-SELECT user_id, movie_id, rating, rated_at, MIN(logged_at) AS logged_at
+SELECT user_id, movie_id, rating, CAST(rated_at AS TIMESTAMP) AS rated_at,
+       CAST(MIN(logged_at) AS TIMESTAMP) AS logged_at
 FROM ({_CLEAN_ROWS_SQL}) GROUP BY user_id, movie_id, rating, rated_at
 """
 
 STREAM_HOURLY_MOVIE_RATINGS_SQL = f"""
-SELECT movie_id, date_trunc('hour', rated_at) AS window_start, COUNT(*) AS n, AVG(rating) AS mean_rating
+SELECT movie_id, CAST(date_trunc('hour', rated_at) AS TIMESTAMP) AS window_start,
+       COUNT(*) AS n, AVG(rating) AS mean_rating
 FROM ({_CLEAN_ROWS_SQL}) GROUP BY movie_id, date_trunc('hour', rated_at)
 """
 
 STREAM_USER_ACTIVITY_SQL = f"""
-SELECT user_id, COUNT(*) AS n_ratings, COUNT(*) < 5 AS is_cold, MAX(rated_at) AS last_rated_at
+SELECT user_id, COUNT(*) AS n_ratings, COUNT(*) < 5 AS is_cold,
+       CAST(MAX(rated_at) AS TIMESTAMP) AS last_rated_at
 FROM ({_CLEAN_ROWS_SQL}) GROUP BY user_id
 """
 DEDUP_KEY = ["user_id", "movie_id", "rating", "rated_at"]
