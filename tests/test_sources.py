@@ -228,3 +228,17 @@ def test_merging_in_batches_equals_one_pass(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == one
     again = upsert_latest(spark.read.parquet(path), log.where(F.col("logged_at") >= F.lit(edges[1])))
     assert sorted(map(tuple, again.collect())) == one
+
+
+def test_bucketed_ratings_need_no_shuffle_per_user(spark, tmp_path):
+    from marquee.operators.stats import segment_users
+    from marquee.sources.tables import write_bucketed
+
+    rows = [(u, m, 3.0) for u in range(1, 30) for m in range(1, 8)]
+    df = spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
+    table = write_bucketed(df, "ratings_by_user", str(tmp_path / "ratings_by_user"), buckets=4)
+    seg = segment_users(table)
+    seg.createOrReplaceTempView("seg_plan")
+    plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM seg_plan").collect()[0][0]
+    assert "Exchange" not in plan
+    assert sorted(r.n_ratings for r in seg.collect()) == [7] * 29
