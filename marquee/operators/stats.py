@@ -89,8 +89,10 @@ def dataset_stats(clean: DataFrame) -> DataFrame:
     ).withColumn(
         "sparsity",
         F.lit(1.0)
-        - F.col("n_ratings").cast("double")
-        / (F.col("n_users").cast("double") * F.col("n_movies").cast("double")),
+        - F.try_divide(
+            F.col("n_ratings").cast("double"),
+            F.col("n_users").cast("double") * F.col("n_movies").cast("double"),
+        ),
     )
 
 
@@ -107,8 +109,10 @@ def approx_dataset_stats(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     ).withColumn(
         "sparsity_est",
         F.lit(1.0)
-        - F.col("n_ratings").cast("double")
-        / (F.col("n_users_est").cast("double") * F.col("n_movies_est").cast("double")),
+        - F.try_divide(
+            F.col("n_ratings").cast("double"),
+            F.col("n_users_est").cast("double") * F.col("n_movies_est").cast("double"),
+        ),
     )
 
 
