@@ -10,6 +10,7 @@ from marquee.sources import files, lines, outputs
 
 
 def test_rating_lines_fields_and_rejects(spark):
+    # raw lines made up for the test, several deliberately malformed
     raw = [
         (1, "1::10::4::978300760"),
         (2, "UserID::MovieID::Rating::Timestamp"),  # a header pasted as data
@@ -45,6 +46,7 @@ def test_rating_lines_fields_and_rejects(spark):
 
 
 def test_movie_lines_latin1(spark):
+    # catalog lines made up for the test, some deliberately malformed
     raw = [
         (1, "1::Café (2001)::A".encode("latin-1")),
         (2, b"3::short"),
@@ -59,6 +61,7 @@ def test_movie_lines_latin1(spark):
 
 
 def test_movie_csv_quoting(spark):
+    # CSV lines made up for the test, one with a malformed id
     raw = [
         (1, "movieId,title,genres"),
         (2, '2,"Say ""Hi"", Bob (2000)",X'),

@@ -22,6 +22,7 @@ def _batch(spark, rows):
 
 
 def _rows(seed: int):
+    """Rating events made up for the test."""
     out = []
     for k in range(30):
         u, m = (k * 7 + seed) % 6 + 1, (k * 5 + seed) % 9 + 1
