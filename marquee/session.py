@@ -27,11 +27,28 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_marquee_work"
     root = root.rstrip("/")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
+    context = _context(spark)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root + "/rdd-checkpoints")
     return root
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def default_parallelism(spark: SparkSession, fallback: int = 8) -> int:
+    """The cluster's default parallelism, from the context or the session config."""
+    context = _context(spark)
+    if context is not None:
+        return context.defaultParallelism
+    return int(spark.conf.get("spark.default.parallelism", str(fallback)))
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the work root for one run of a job."""
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
