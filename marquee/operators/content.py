@@ -180,6 +180,8 @@ def recommend_content(
     So the work is bounded by distinct profiles times candidate sets, and the
     full product is never built.
     """
+    if top_n < 1 or cold_threshold < 1:
+        raise ValueError("top_n and cold_threshold must be at least 1")
     m = top_n + cold_threshold - 1
     seen, profiles = cold_user_profiles(clean, movies, cold_threshold)
     sets = movie_token_sets(movies)

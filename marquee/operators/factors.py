@@ -154,6 +154,8 @@ def top_k_scores(
     each user block once per movie block, which is the communication cost of
     a blocked matrix product.
     """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
     n_ub, n_ib = block_counts(user_factors, item_factors, user_block_rows, item_block_rows)
 
     def every(n: int) -> F.Column:

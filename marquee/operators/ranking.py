@@ -32,6 +32,8 @@ def top_n_per_user(
     item: str = "movie_id",
 ) -> DataFrame:
     """Keep each user's best ``n`` rows by ``score`` and number them 1..n."""
+    if n < 1:
+        raise ValueError(f"n must be at least 1, got {n}")
     r = rank_desc(user, score, item)
     return df.withColumn(rank_col, r).where(F.col(rank_col) <= n).withColumn(
         rank_col, F.col(rank_col).cast("int")

@@ -57,6 +57,8 @@ def split_ratings(
     a pair on one side. ``method='random'``: Spark's seeded per-row random
     draw, as ``randomSplit`` does; it depends on how rows are partitioned.
     """
+    if not 0 <= test_from <= 100:
+        raise ValueError(f"test_from must lie in [0, 100], got {test_from}")
     if method == "random":
         flag = F.rand(seed) >= test_from / 100.0
     elif method == "hash":
@@ -89,6 +91,8 @@ def sample_eval_users(
     the md5 bucket of ``'<seed>:<user_id>'`` is below ``frac * 100``. The size
     check is a one-row aggregate joined back, so the plan stays lazy.
     """
+    if not 0.0 < frac <= 1.0:
+        raise ValueError(f"frac must lie in (0, 1], got {frac}")
     users = test.select("user_id").distinct()
     if frac >= 1.0:
         return users
