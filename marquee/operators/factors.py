@@ -37,28 +37,41 @@ _SCORES_SCHEMA = StructType(
 )
 
 
-def dot(a: F.Column | str, b: F.Column | str) -> F.Column:
-    """Dot product of two numeric arrays, accumulated in double, left to right."""
+def dot(a: F.Column | str, b: F.Column | str, size: int | None = None) -> F.Column:
+    """Dot product of two numeric arrays, accumulated in double, left to right.
+
+    With the array ``size`` known (a model's rank), the sum is written out
+    element by element, which stays inside generated code; otherwise it is a
+    higher-order ``aggregate``. Both add in the same order.
+    """
     a = F.col(a) if isinstance(a, str) else a
     b = F.col(b) if isinstance(b, str) else b
+    if size:
+        total = a[0].cast("double") * b[0].cast("double")
+        for i in range(1, size):
+            total = total + a[i].cast("double") * b[i].cast("double")
+        return total
     products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
     return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def predict_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
+def predict_pairs(
+    pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame, rank: int | None = None
+) -> DataFrame:
     """Add ``prediction`` to (user_id, movie_id, ...) rows whose user and movie both
     have factors; other rows are dropped. Predictions are not clipped.
 
     A heavy account's rows meet its single factor row in a shuffle join whose
     oversized partition adaptive execution splits (skew join); the factor
-    side of that partition is small, one row per id.
+    side of that partition is small, one row per id. Passing the factors'
+    ``rank`` keeps the dot product in generated code.
     """
     u = user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))
     i = item_factors.select(F.col("id").alias("movie_id"), F.col("features").alias("_if"))
     return (
         pairs.join(u, "user_id")
         .join(i, "movie_id")
-        .withColumn("prediction", dot("_uf", "_if"))
+        .withColumn("prediction", dot("_uf", "_if", rank))
         .drop("_uf", "_if")
     )
 

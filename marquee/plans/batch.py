@@ -83,7 +83,7 @@ def model_quality(
     are the top ``k``), which saves a second scoring pass.
     """
     uf, itf = factor_tables(model)
-    predictions = predict_pairs(test, uf, itf)
+    predictions = predict_pairs(test, uf, itf, model.rank)
     test_users = test.select("user_id").distinct()
     if top is None:
         lists = top_k_for_users(test_users, uf, itf, k)
