@@ -80,3 +80,14 @@ def test_fitted_model_beats_training_mean(spark):
     mean = train.agg(F.avg("rating")).collect()[0][0]
     base = metrics.rmse(test.withColumn("prediction", F.lit(mean))).collect()[0].rmse
     assert model_rmse < 1.0 and model_rmse < base
+
+
+def test_run_named_job(spark, tmp_path):
+    from marquee.plans import run
+
+    names = run.job_names()
+    assert "recommend_content" in names and "dataset_stats" in names
+    out = str(tmp_path / "stats")
+    assert run.main(["dataset_stats", "--data-dir", sf_dir("sf0.01"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 1
+    assert run.main(["no_such_job", "--data-dir", sf_dir("sf0.01"), "--out", out]) == 1
