@@ -20,6 +20,7 @@ from marquee.plans import batch
 from marquee.session import fresh_dir
 from marquee.sources import files, lines, outputs
 from marquee.sources.tables import read_table
+from marquee.streaming import ratings_stream
 
 CONTENT_RECS_AS_WRITTEN_SQL = (
     f"SELECT user_id, movie_id, score FROM ({content.RECOMMEND_CONTENT_SQL})"
@@ -346,3 +347,21 @@ def enrich_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve_movie_details(read_table(spark, data_dir, "lookups"), _movies(spark, data_dir))
+
+
+# Streaming -------------------------------------------------------------------
+
+
+def stream_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating log ingested as a stream: clean, repeated deliveries dropped."""
+    return ratings_stream.stream_clean_ratings_job(spark, data_dir)
+
+
+def stream_hourly_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly per-movie counts and means from the rating stream."""
+    return ratings_stream.stream_hourly_movie_ratings_job(spark, data_dir)
+
+
+def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-user activity from the rating stream."""
+    return ratings_stream.stream_user_activity_job(spark, data_dir)
