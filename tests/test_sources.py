@@ -245,3 +245,21 @@ def test_bucketed_ratings_need_no_shuffle_per_user(spark, tmp_path):
     plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM seg_plan").collect()[0][0]
     assert "Exchange" not in plan
     assert sorted(r.n_ratings for r in seg.collect()) == [7] * 29
+
+
+def test_published_recs_are_range_laid_out_by_user(spark, tmp_path):
+    recs = spark.createDataFrame(
+        [(u, m, float(m), m) for u in range(1, 200) for m in range(1, 4)],
+        "user_id BIGINT, movie_id BIGINT, score DOUBLE, rec_rank INT",
+    ).repartition(7)
+    movies = clean_movies(spark.createDataFrame([(1, "A", "x")], "movie_id BIGINT, title STRING, genres STRING"))
+    recs_path, _ = outputs.publish_serving_tables(recs, movies, str(tmp_path / "pub"), n_files=4)
+    ranges = sorted(
+        (r["lo"], r["hi"])
+        for r in spark.read.parquet(recs_path)
+        .groupBy(F.input_file_name().alias("f"))
+        .agg(F.min("user_id").alias("lo"), F.max("user_id").alias("hi"))
+        .collect()
+    )
+    assert len(ranges) > 1
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
