@@ -116,3 +116,19 @@ def test_enrich_first_match_and_fallback(spark):
     assert got[1].poster_url == "https://img.example/w500/a.jpg"
     assert got[2].tmdb_id is None and got[2].poster_url.startswith("https://image.pollinations.ai/prompt/Cold%2C%20drama")
     assert got[4].tmdb_id == 30 and "/prompt/Warm%2C%20drama" in got[4].poster_url
+
+
+def test_serving_from_published_table(spark, fixture, tmp_path):
+    from marquee.operators.cleaning import clean_movies
+    from marquee.sources import outputs
+
+    movies, served = fixture
+    recs_path, _ = outputs.publish_serving_tables(served, clean_movies(movies), str(tmp_path / "pub"), n_files=2)
+    published = spark.read.parquet(recs_path)
+    lookups = spark.createDataFrame(
+        [(1, "recommend", 1, None, 3), (2, "recommend", 2, None, None), (3, "recommend", 7, None, 5)],
+        LOOKUP_SCHEMA,
+    )
+    a = sorted(map(tuple, serving.serve_recommendations(lookups, published, movies).collect()))
+    b = sorted(map(tuple, serving.serve_recommendations(lookups, served, movies).collect()))
+    assert a == b and len(a) == 8
