@@ -129,18 +129,22 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows with both ids and a numeric rating."""
     return _clean(spark, data_dir)
 
 
 def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows with their genre token arrays."""
     return cleaning.clean_movies(_movies(spark, data_dir))
 
 
 def parse_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre tokens, primary genre and token count per movie."""
     return cleaning.parse_genres(_movies(spark, data_dir))
 
 
 def parse_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search key, display title and release year per movie."""
     return cleaning.parse_titles(_movies(spark, data_dir))
 
 
@@ -159,18 +163,22 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jaccard similarity of every movie's genres with a fixed genre set."""
     return content.genre_jaccard(_movies(spark, data_dir))
 
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings flagged as test or training by a stable hash of the pair."""
     return splitting.split_ratings(_clean(spark, data_dir))
 
 
 def sample_eval_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test users whose lists are scored."""
     return splitting.sample_eval_users(_test(spark, data_dir))
 
 
 def relevant_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the test movies rated 3.5 or higher."""
     return splitting.relevant_items(_test(spark, data_dir))
 
 
@@ -185,6 +193,7 @@ def top_n_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw '::' rating lines split into their first three fields."""
     return lines.read_rating_lines(read_table(spark, data_dir, "rating_lines"))
 
 
@@ -197,10 +206,12 @@ def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latin-1 '::' catalog lines decoded and split."""
     return lines.read_movie_lines(read_table(spark, data_dir, "movie_lines"))
 
 
 def read_movie_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quoted CSV catalog lines parsed."""
     return lines.read_movie_csv(read_table(spark, data_dir, "movie_csv"))
 
 
@@ -221,6 +232,7 @@ def recommend_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog movie scored against every cold user's profile."""
     return content.score_catalog(_clean(spark, data_dir), _movies(spark, data_dir))
 
 
@@ -311,6 +323,7 @@ def model_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch job: fit, evaluate, recommend and publish; returns the recs."""
     result = batch.train_and_recommend(
         read_table(spark, data_dir, "ratings"), _movies(spark, data_dir), fresh_dir(spark, "batch")
     )
@@ -318,6 +331,7 @@ def train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch job with blended lists for warm users; returns the recs."""
     result = batch.train_and_recommend(
         read_table(spark, data_dir, "ratings"),
         _movies(spark, data_dir),
@@ -328,6 +342,7 @@ def train_and_recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tuned_train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch job with settings chosen by grid search; returns the recs."""
     result, _ = batch.tuned_train_and_recommend(
         read_table(spark, data_dir, "ratings"), _movies(spark, data_dir), fresh_dir(spark, "batch_tuned")
     )
@@ -338,14 +353,17 @@ def tuned_train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fallback_poster_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A generated-poster address for every titled movie."""
     return fallback_posters(_movies(spark, data_dir))
 
 
 def enrich_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outside metadata and a poster address for every titled movie."""
     return enrich_movies(_movies(spark, data_dir), read_table(spark, data_dir, "movie_metadata"))
 
 
 def movie_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows answering every movie request of the lookup log."""
     return serve_movie_details(read_table(spark, data_dir, "lookups"), _movies(spark, data_dir))
 
 
