@@ -45,8 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the digest of the text they decode to."""
-    ranks = tokenizer_file(RANKS_FILE)
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.encode_and_decode(docs, tokenizer_file(RANKS_FILE)).select(
         "doc_id",
         "ids",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),

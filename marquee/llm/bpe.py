@@ -2,7 +2,7 @@
 
 Spark cuts texts with the tokenizer's split pattern. Each task then keeps an
 in-memory DuckDB holding the vocabulary's merge table. The distinct words of a
-batch become rows ``(word, position, token)``; every step of a recursive query
+batch become rows of position and token; every step of a recursive query
 joins neighbouring tokens with the merge table and contracts each word's
 leftmost pair of lowest rank, until no word has a pair left. Decoding joins
 ids with the vocabulary and concatenates the bytes in order of position.
@@ -18,15 +18,18 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from marquee.llm.blocks import list_bounds, slices_by_bytes
 
-TEXT_BYTES_PER_BATCH = 16 << 20
-WORD_BYTES_PER_QUERY = 1 << 20
-ID_BYTES_PER_QUERY = 4 << 20
+TEXT_BYTES_PER_BATCH = 8 << 20
+WORD_BYTES_PER_QUERY = 1 << 18
+#: Encoded words that a worker remembers between batches.
+KNOWN_WORDS = 400_000
+ID_BYTES_PER_BATCH = 4 << 20
 
 # The split pattern of the byte-level vocabulary. White space is written out
 # because Java's \s covers ASCII only.
@@ -37,32 +40,33 @@ SPLIT_PATTERN = (
 )
 
 CONTRACT_PAIRS = """
-WITH RECURSIVE state(word, pos, token, step) AS (
-  SELECT word, pos, token, 0 FROM word_bytes
+-- A spot is a word's number and a position in it, in the upper and lower half of one integer.
+WITH RECURSIVE state(spot, token, step) AS (
+  SELECT spot, token, 0 FROM word_bytes
   UNION ALL
-  SELECT s.word,
-         CASE WHEN s.pos > b.pair % 4294967296 THEN s.pos - 1 ELSE s.pos END,
-         CASE WHEN s.pos = b.pair % 4294967296 THEN b.pair // 4294967296 ELSE s.token END,
+  SELECT CASE WHEN s.spot > b.spot THEN s.spot - 1 ELSE s.spot END,
+         CASE WHEN s.spot = b.spot THEN b.merged ELSE s.token END,
          s.step + 1
   FROM state s JOIN (
-    -- Lowest rank first, then leftmost: both packed into one number.
-    SELECT l.word, min(m.merged * 4294967296 + l.pos) AS pair
+    -- Lowest rank first, then leftmost.
+    SELECT l.spot >> 32 AS word, min(m.merged) AS merged,
+           min_by(l.spot, m.merged << 32 | (l.spot & 4294967295)) AS spot
     FROM state l
-    JOIN state r ON r.word = l.word AND r.pos = l.pos + 1
-    JOIN merges m ON m.left_id = l.token AND m.right_id = r.token
-    GROUP BY l.word
-  ) b ON b.word = s.word
-  WHERE s.pos <> b.pair % 4294967296 + 1
+    JOIN state r ON r.spot = l.spot + 1
+    JOIN merges m ON m.pair = (l.token << 20 | r.token)
+    GROUP BY l.spot >> 32
+  ) b ON b.word = s.spot >> 32
+  WHERE s.spot <> b.spot + 1
 )
-SELECT word, token FROM state
-QUALIFY step = max(step) OVER (PARTITION BY word)
-ORDER BY word, pos
+SELECT s.spot, s.token
+FROM state s JOIN (SELECT spot >> 32 AS word, max(step) AS last FROM state GROUP BY 1) f
+  ON f.word = s.spot >> 32 AND f.last = s.step
 """
 
 JOIN_BYTES = """
-SELECT doc, string_agg(chars, '' ORDER BY pos) AS chars
+SELECT string_agg(chars, '' ORDER BY pos) AS chars
 FROM ids JOIN vocabulary USING (token)
-GROUP BY doc ORDER BY doc
+GROUP BY run ORDER BY run
 """
 
 
@@ -78,17 +82,22 @@ class Vocabulary:
     def __init__(self, path: str) -> None:
         ranks = read_ranks(path)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        if max(ranks.values()) >= 1 << 20:
+            raise ValueError("ranks must be below 2^20")
         merges = [
-            (ranks[token[:i]], ranks[token[i:]], rank)
+            (ranks[token[:i]] << 20 | ranks[token[i:]], rank)
             for token, rank in ranks.items()
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         ]
-        left, right, merged = (pa.array(c, pa.int64()) for c in zip(*merges))
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
-        self._store("merges", left_id=left, right_id=right, merged=merged)
+        pair, merged = (pa.array(c, pa.int64()) for c in zip(*merges))
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self._store("merges", pair=pair, merged=merged)
         # Bytes travel as Latin-1 characters, which string_agg can concatenate.
         self._store("vocabulary", token=pa.array(ranks.values(), pa.int64()), chars=[t.decode("latin-1") for t in ranks])
+        self.known: dict[bytes, bytes] = {}
+        self.sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self.sizes[list(ranks.values())] = [len(t) for t in ranks]
 
     def _store(self, name: str, **columns: object) -> None:
         self.db.register("incoming", pa.table(columns))
@@ -101,42 +110,48 @@ class Vocabulary:
         self.db.unregister(name)
         return result
 
-    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all words end to end, and the bounds of each word's ids."""
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The token ids of each word, as little-endian unsigned 32-bit integers."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        fresh = [w for w in words if w not in self.known]
+        self.known.update(zip(fresh, self._contract(fresh)))
+        return [self.known[w] for w in words]
+
+    def _contract(self, words: list[bytes]) -> list[bytes]:
         size = np.array([len(w) for w in words], dtype=np.int64)
-        ends = np.cumsum(size)
-        cuts = [0, *(np.flatnonzero(np.diff(ends // WORD_BYTES_PER_QUERY)) + 1), len(words)]
-        ids, counts = [np.empty(0, np.int64)], []
+        cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(size) // WORD_BYTES_PER_QUERY)) + 1), len(words)] if words else []
+        encoded: list[bytes] = []
         for a, b in zip(cuts, cuts[1:]):
             n = size[a:b]
-            starts = np.cumsum(n) - n
+            place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             rows = pa.table(
                 {
-                    "word": np.repeat(np.arange(b - a), n),
-                    "pos": np.arange(n.sum()) - np.repeat(starts, n),
+                    "spot": np.repeat(np.arange(b - a) << 32, n) + place,
                     "token": self.byte_ids[np.frombuffer(b"".join(words[a:b]), np.uint8)],
                 }
             )
             found = self._run(CONTRACT_PAIRS, "word_bytes", rows)
-            ids.append(found["token"])
-            counts.append(np.bincount(found["word"], minlength=b - a))
-        return np.concatenate(ids), np.concatenate(([0], np.cumsum(np.concatenate(counts)))).astype(np.int64)
-
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-        """The bytes of each id sequence ``ids[bounds[i]:bounds[i + 1]]``."""
-        size = np.diff(bounds)
+            order = np.argsort(found["spot"])
+            ids = found["token"][order].astype("<u4").tobytes()
+            ends = 4 * np.cumsum(np.bincount(found["spot"] >> 32, minlength=b - a))
+            encoded += [ids[i:j] for i, j in zip([0, *ends.tolist()], ends.tolist())]
+        return encoded
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that a sequence of ids stands for. Each distinct pair of ids is decoded once."""
+        even = np.append(ids, ids[:1]) if len(ids) % 2 else ids
+        pairs, which = np.unique(np.ascontiguousarray(even, "<u4").view("<u8"), return_inverse=True)
         rows = pa.table(
             {
-                "doc": np.repeat(np.arange(len(size)), size),
-                "pos": np.arange(len(ids)),
-                "token": ids.astype(np.int64),
+                "run": np.repeat(np.arange(len(pairs)), 2),
+                "pos": np.tile([0, 1], len(pairs)),
+                "token": pairs.view("<u4").astype(np.int64),
             }
         )
-        found = self._run(JOIN_BYTES, "ids", rows)
-        texts = [b""] * len(size)
-        for doc, chars in zip(found["doc"].tolist(), found["chars"]):
-            texts[doc] = chars.encode("latin-1")
-        return texts
+        chars = self._run(JOIN_BYTES, "ids", rows)["chars"].tolist()
+        parts = [c.encode("latin-1") for c in chars]
+        return b"".join(map(parts.__getitem__, which.tolist()))[: self.sizes[ids].sum()]
 
 
 @lru_cache(maxsize=1)
@@ -144,12 +159,43 @@ def _vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
-    """One binary value per range of ``values``, without copying them one by one."""
-    offsets = (bounds * values.itemsize).astype(np.int64)
-    return pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    ).cast(pa.binary())
+def _binary(data: bytes, bounds: np.ndarray) -> pa.BinaryArray:
+    """One binary value per range of ``data``."""
+    offsets = pa.py_buffer(bounds.astype(np.int32))
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
+
+
+def _encode_batches(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    """``(key, ids)`` from ``(key, n_bytes, words)``."""
+    for batch in slices_by_bytes(batches, TEXT_BYTES_PER_BATCH):
+        words = batch.column("words")
+        seen = words.flatten().dictionary_encode()
+        known = _vocabulary(ranks_path).encode_words(seen.dictionary.cast(pa.binary()).to_pylist())
+        index = seen.indices.to_numpy()
+        size = np.array([len(w) for w in known], dtype=np.int64)[index]
+        ends = np.concatenate(([0], np.cumsum(size)))[list_bounds(words)]
+        ids = b"".join(map(known.__getitem__, index.tolist()))
+        yield pa.RecordBatch.from_arrays([batch.column("key"), _binary(ids, ends)], ["key", "ids"])
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    """``(key, ids, decoded)`` from ``(key, ids)``."""
+    vocabulary = _vocabulary(ranks_path)
+    sized = (b.append_column("n_bytes", pc.binary_length(b.column("ids"))) for b in batches)
+    for batch in slices_by_bytes(sized, ID_BYTES_PER_BATCH):
+        sequences = batch.column("ids").to_pylist()
+        ids = np.frombuffer(b"".join(sequences), "<u4")
+        # Where each row's bytes end follows from the lengths of its tokens.
+        ends = np.concatenate(([0], np.cumsum(vocabulary.sizes[ids])))
+        bounds = ends[np.concatenate(([0], np.cumsum([len(s) // 4 for s in sequences], dtype=np.int64)))]
+        decoded = _binary(vocabulary.decode(ids), bounds)
+        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("ids"), decoded], ["key", "ids", "decoded"])
+
+
+def _words(docs: DataFrame, pattern: str, key: str, text: str) -> DataFrame:
+    whole = F.coalesce(F.col(text), F.lit(""))
+    words = F.regexp_extract_all(whole, F.lit(pattern), F.lit(0))
+    return docs.select(F.col(key).alias("key"), F.octet_length(whole).alias("n_bytes"), words.alias("words"))
 
 
 def encode(
@@ -162,46 +208,25 @@ def encode(
     value). ``ranks_path`` must be readable by every worker. Rows stay one to
     one; other columns of ``docs`` are neither read nor returned.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(
-        F.col(key).alias("key"),
-        F.octet_length(whole).alias("n_bytes"),
-        F.regexp_extract_all(whole, F.lit(pattern), F.lit(0)).alias("words"),
-    )
+    rows = _words(docs, pattern, key, text)
     schema = StructType([rows.schema["key"], StructField("ids", BinaryType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices_by_bytes(batches, TEXT_BYTES_PER_BATCH):
-            words = batch.column("words")
-            seen = words.flatten().dictionary_encode()
-            ids = np.empty(0, np.uint32)
-            ends = np.zeros(1, np.int64)
-            if len(seen):
-                word_ids, bounds = _vocabulary(ranks_path).encode_words(seen.dictionary.cast(pa.binary()).to_pylist())
-                index = seen.indices.to_numpy()
-                size = np.diff(bounds)[index]
-                ends = np.concatenate((ends, np.cumsum(size)))
-                ids = word_ids[np.arange(ends[-1]) + np.repeat(bounds[index] - ends[:-1], size)].astype("<u4")
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), _binary(ids, ends[list_bounds(words)])], ["key", "ids"]
-            )
-
-    return rows.mapInArrow(run, schema).withColumnRenamed("key", key)
+    return rows.mapInArrow(lambda b: _encode_batches(b, ranks_path), schema).withColumnRenamed("key", key)
 
 
 def decode(encoded: DataFrame, ranks_path: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
-    """``(key, ids, decoded)``: the bytes that each row's ids stand for; null ids give no bytes."""
-    known = F.coalesce(F.col(ids), F.lit(b""))
-    rows = encoded.select(F.col(key).alias("key"), F.octet_length(known).alias("n_bytes"), known.alias("ids"))
-    schema = StructType([rows.schema["key"], rows.schema["ids"], StructField("decoded", BinaryType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices_by_bytes(batches, ID_BYTES_PER_QUERY):
-            sequences = batch.column("ids").to_pylist()
-            bounds = np.concatenate(([0], np.cumsum([len(s) // 4 for s in sequences]))).astype(np.int64)
-            texts = _vocabulary(ranks_path).decode(np.frombuffer(b"".join(sequences), "<u4"), bounds)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("ids"), pa.array(texts, pa.binary())], ["key", "ids", "decoded"]
-            )
+    """``(key, ids, decoded)``: the bytes that each row's ids stand for; null ids count as none."""
+    rows = encoded.select(F.col(key).alias("key"), F.coalesce(F.col(ids), F.lit(b"")).alias("ids"))
+    schema = StructType([*rows.schema.fields, StructField("decoded", BinaryType())])
+    decoded = rows.mapInArrow(lambda b: _decode_batches(b, ranks_path), schema)
+    return decoded.withColumnRenamed("key", key).withColumnRenamed("ids", ids)
+
 
-    return rows.mapInArrow(run, schema).withColumnRenamed("key", key).withColumnRenamed("ids", ids)
+def encode_and_decode(
+    docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """``decode(encode(docs))`` in one pass, so a task needs one worker and one vocabulary."""
+    rows = _words(docs, pattern, key, text)
+    schema = StructType([rows.schema["key"], StructField("ids", BinaryType()), StructField("decoded", BinaryType())])
+    return rows.mapInArrow(
+        lambda b: _decode_batches(_encode_batches(b, ranks_path), ranks_path), schema
+    ).withColumnRenamed("key", key)

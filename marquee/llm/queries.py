@@ -68,8 +68,7 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document with digests of its ids and of the text decoded from them."""
-    ranks = tokenizer_file(RANKS_FILE)
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks)
+    decoded = bpe.encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_file(RANKS_FILE))
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
