@@ -147,7 +147,8 @@ def merge_in_batches(
     """Build the latest-ratings table by merging the log in ``logged_at`` batches.
 
     Batch ``i`` holds the rows logged before ``boundaries[i]`` (and at or after
-    the previous boundary); the last batch holds the rest. Each merge writes
+    the previous boundary); the last batch holds the rest and the first one
+    also the rows without an arrival time. Each merge writes
     a new table version under ``table_root`` and the next merge reads it, the
     way a daily job would. Returns the path of the final version.
     """
@@ -161,6 +162,8 @@ def merge_in_batches(
             cond = cond & (F.col("logged_at") >= F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("logged_at") < F.lit(hi))
+        if lo is None:
+            cond = cond | F.col("logged_at").isNull()
         batch = clean_rating_rows(log).where(cond)
         merged = latest_ratings(batch) if current is None else upsert_latest(current, batch)
         path = write_latest(f"{table_root}/v{i}", merged)

@@ -6,16 +6,16 @@ plain tables, rather than on a model object, lets the same operators score a
 freshly trained model, a reloaded one or any externally supplied factors.
 
 Top-k for every user is a blocked matrix product. Users and movies are cut
-into blocks of bounded size; each user block meets each movie block exactly
-once, in one task, where a dense product is computed with numpy and only the
-``k`` best movies per user leave the task. The full user x movie score matrix
-is never materialised as rows or shuffled; the only shuffle after scoring
-carries ``k`` rows per user per movie block.
+into blocks of bounded size. One task holds a block of users and streams all
+movie blocks past it, computing a dense product with numpy and keeping each
+user's ``k`` best movies so far. The score matrix is never materialised as
+rows, and exactly ``k`` rows per user leave the tasks.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from marquee.operators.ranking import top_n_per_user
+from marquee.session import default_parallelism
 
 USER_BLOCK_ROWS = 2048
 ITEM_BLOCK_ROWS = 4096
 
-_SCORES_SCHEMA = StructType(
-    [
-        StructField("user_id", LongType()),
-        StructField("movie_id", LongType()),
-        StructField("score", DoubleType()),
-    ]
-)
-
-
 def dot(a: F.Column | str, b: F.Column | str, size: int | None = None) -> F.Column:
     """Dot product of two numeric arrays, accumulated in double, left to right.
 
@@ -76,67 +67,83 @@ def predict_pairs(
     )
 
 
-def _flat_block(col: pa.ListArray) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Split a column of blocks (list<struct<id, features>>) into per-row numpy arrays."""
-    ids_out, feats_out = [], []
-    for i in range(len(col)):
-        block = col[i].values  # StructArray of this block
-        ids = block.field("id").to_numpy(zero_copy_only=False).astype(np.int64)
-        feats = block.field("features")
-        rank = len(feats[0]) if len(feats) else 0
-        flat = feats.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-        ids_out.append(ids)
-        feats_out.append(flat.reshape(len(ids), rank) if rank else flat.reshape(len(ids), 0))
-    return ids_out, feats_out
-
-
-def _block_top_k(k: int):
-    def run(batches):
+def _factors(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and features (one row each) of a block of ``(id, features)`` structs."""
+    ids = block.values.field("id").to_numpy(zero_copy_only=False)
+    features = block.values.field("features")
+    return ids, features.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+
+
+class RunningTopK:
+    """The ``k`` best movies so far of each user in a block, ties to the lower id."""
+
+    def __init__(self, users: np.ndarray, features: np.ndarray, k: int) -> None:
+        self.users, self.features, self.k = users, features, k
+        self.scores = np.full((len(users), k), -np.inf)
+        self.movies = np.zeros((len(users), k), dtype=np.int64)
+
+    def add(self, movies: np.ndarray, features: np.ndarray, seen: tuple[np.ndarray, np.ndarray] | None) -> None:
+        """Score a block of movies; pairs ``(user, movie)`` in ``seen`` are passed over."""
+        scores = self.features @ features.T
+        if seen is not None:
+            user_order, movie_order = np.argsort(self.users), np.argsort(movies)
+            rows = np.searchsorted(self.users, seen[0], sorter=user_order)
+            cols = np.searchsorted(movies, seen[1], sorter=movie_order)
+            rows, cols = user_order[rows % len(self.users)], movie_order[cols % len(movies)]
+            known = (self.users[rows] == seen[0]) & (movies[cols] == seen[1])
+            scores[rows[known], cols[known]] = -np.inf
+        scores = np.hstack([self.scores, scores])
+        ids = np.hstack([self.movies, np.broadcast_to(movies, (len(self.users), len(movies)))])
+        least = np.partition(scores, -self.k, axis=1)[:, -self.k, None]
+        rows, cols = np.nonzero((scores >= least) & (scores > -np.inf))
+        order = np.lexsort((ids[rows, cols], -scores[rows, cols], rows))
+        rows, cols = rows[order], cols[order]
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        best = place < self.k
+        rows, cols, place = rows[best], cols[best], place[best]
+        self.scores = np.full_like(self.scores, -np.inf)
+        self.scores[rows, place], self.movies[rows, place] = scores[rows, cols], ids[rows, cols]
+
+    def rows(self) -> pa.RecordBatch:
+        user, place = np.nonzero(self.scores > -np.inf)
+        columns = [self.users[user], self.movies[user, place], self.scores[user, place], (place + 1).astype(np.int32)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["user_id", "movie_id", "score", "pos"])
+
+
+def _stream_blocks(k: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top, seen, current = None, None, None
         for batch in batches:
-            u_ids, u_feats = _flat_block(batch.column("users"))
-            i_ids, i_feats = _flat_block(batch.column("items"))
-            for uid, uf, iid, itf in zip(u_ids, u_feats, i_ids, i_feats):
-                if len(uid) == 0 or len(iid) == 0:
-                    continue
-                scores = uf @ itf.T  # (users in block) x (items in block)
-                n_items = scores.shape[1]
-                if n_items > k:
-                    kth = np.partition(scores, n_items - k, axis=1)[:, n_items - k]
-                    rows, cols = np.nonzero(scores >= kth[:, None])
+            for ub, kind, block, pairs in zip(*(batch.column(c) for c in ("ub", "kind", "block", "seen"))):
+                if ub != current:
+                    if top is not None:
+                        yield top.rows()
+                    top, seen, current = None, None, ub
+                if kind.as_py() == _USERS:
+                    top = RunningTopK(*_factors(block), k)
+                elif kind.as_py() == _SEEN:
+                    seen = tuple(pairs.values.field(c).to_numpy() for c in ("user_id", "movie_id"))
                 else:
-                    rows, cols = np.nonzero(np.ones_like(scores, dtype=bool))
-                s = scores[rows, cols]
-                # order by user row, score descending, item id ascending
-                order = np.lexsort((iid[cols], -s, rows))
-                rows, cols, s = rows[order], cols[order], s[order]
-                # position of each entry within its user row; keep the first k
-                starts = np.r_[0, np.flatnonzero(np.diff(rows)) + 1]
-                counts = np.diff(np.r_[starts, len(rows)])
-                pos = np.arange(len(rows)) - np.repeat(starts, counts)
-                keep = pos < k
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(uid[rows[keep]], pa.int64()),
-                        pa.array(iid[cols[keep]], pa.int64()),
-                        pa.array(s[keep], pa.float64()),
-                    ],
-                    schema=pa.schema(
-                        [("user_id", pa.int64()), ("movie_id", pa.int64()), ("score", pa.float64())]
-                    ),
-                )
+                    if top is not None:
+                        top.add(*_factors(block), seen)
+                    seen = None
+        if top is not None:
+            yield top.rows()
 
     return run
 
 
-def _blocks(factors: DataFrame, n_blocks: int, block_col: str, list_col: str) -> DataFrame:
-    return (
-        factors.select(
-            F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias(block_col),
-            F.struct(F.col("id").cast("bigint").alias("id"), F.col("features")).alias("f"),
-        )
-        .groupBy(block_col)
-        .agg(F.collect_list("f").alias(list_col))
-    )
+# Rows of one user block arrive in this order: the users, then per movie block its seen pairs and its movies.
+_USERS, _SEEN, _MOVIES = 0, 1, 2
+
+
+def _block_of(id_col: str, n_blocks: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(id_col).cast("bigint")), F.lit(n_blocks))
+
+
+def _blocks(factors: DataFrame, n_blocks: int, block_col: str) -> DataFrame:
+    member = F.struct(F.col("id").cast("bigint").alias("id"), F.col("features").cast("array<double>").alias("features"))
+    return factors.groupBy(_block_of("id", n_blocks).alias(block_col)).agg(F.collect_list(member).alias("block"))
 
 
 def block_counts(
@@ -145,10 +152,11 @@ def block_counts(
     user_block_rows: int = USER_BLOCK_ROWS,
     item_block_rows: int = ITEM_BLOCK_ROWS,
 ) -> tuple[int, int]:
-    """Numbers of user and movie blocks that keep every block near its target size."""
+    """Numbers of user and movie blocks that keep blocks near their target size and every core busy."""
+    cores = default_parallelism(user_factors.sparkSession)
     n_u = user_factors.count()
     n_i = item_factors.count()
-    return max(1, math.ceil(n_u / user_block_rows)), max(1, math.ceil(n_i / item_block_rows))
+    return max(1, min(n_u, cores), math.ceil(n_u / user_block_rows)), max(1, math.ceil(n_i / item_block_rows))
 
 
 def top_k_scores(
@@ -158,29 +166,46 @@ def top_k_scores(
     rank_col: str = "pos",
     user_block_rows: int = USER_BLOCK_ROWS,
     item_block_rows: int = ITEM_BLOCK_ROWS,
+    seen: DataFrame | None = None,
 ) -> DataFrame:
     """Each user's ``k`` best movies: ``(user_id, movie_id, score, <rank_col>)``.
 
-    Ranks order by score descending, then ``movie_id`` ascending. Blocks are
-    sized from the two table counts so that no block, and so no task, grows
-    with the data. Each movie block is replicated once per user block and
-    each user block once per movie block, which is the communication cost of
-    a blocked matrix product.
+    Ranks order by score descending, then ``movie_id`` ascending. With
+    ``seen(user_id, movie_id)``, those pairs are passed over while scoring, so
+    a user gets ``k`` unseen movies however many they have rated. Blocks are
+    sized from the two table counts, taken when this is called, so no task
+    grows with the data. Users travel once and each movie block once per
+    user block.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     n_ub, n_ib = block_counts(user_factors, item_factors, user_block_rows, item_block_rows)
-
-    def every(n: int) -> F.Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))
-
-    # Each user block is sent to every movie block and vice versa; the join on
-    # (ub, ib) then meets every block pair exactly once, in one shuffle.
-    users = _blocks(user_factors, n_ub, "ub", "users").withColumn("ib", every(n_ib))
-    items = _blocks(item_factors, n_ib, "ib", "items").withColumn("ub", every(n_ub))
-    pairs = users.join(items, ["ub", "ib"])
-    partial = pairs.mapInArrow(_block_top_k(k), _SCORES_SCHEMA)
-    return top_n_per_user(partial, k, score="score", rank_col=rank_col)
+    no_pairs = F.lit(None).cast("array<struct<user_id: bigint, movie_id: bigint>>")
+    every_user_block = F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1)).cast("array<bigint>"))
+    users = _blocks(user_factors, n_ub, "ub").select(
+        "ub", F.lit(-1).cast("bigint").alias("ib"), F.lit(_USERS).alias("kind"), "block", no_pairs.alias("seen")
+    )
+    rows = users.unionByName(
+        _blocks(item_factors, n_ib, "ib").select(
+            every_user_block.alias("ub"), "ib", F.lit(_MOVIES).alias("kind"), "block", no_pairs.alias("seen")
+        )
+    )
+    if seen is not None:
+        pair = F.struct(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"))
+        pairs = (
+            seen.select("user_id", "movie_id")
+            .distinct()
+            .groupBy(_block_of("user_id", n_ub).alias("ub"), _block_of("movie_id", n_ib).alias("ib"))
+            .agg(F.collect_list(pair).cast("array<struct<user_id: bigint, movie_id: bigint>>").alias("seen"))
+        )
+        no_block = F.lit(None).cast(users.schema["block"].dataType)
+        rows = rows.unionByName(pairs.select("ub", "ib", F.lit(_SEEN).alias("kind"), no_block.alias("block"), "seen"))
+    return (
+        rows.repartition(n_ub, "ub")
+        .sortWithinPartitions("ub", "ib", "kind")
+        .mapInArrow(_stream_blocks(k), "user_id bigint, movie_id bigint, score double, pos int")
+        .withColumnRenamed("pos", rank_col)
+    )
 
 
 def top_k_for_users(

@@ -222,3 +222,30 @@ def enrich_recommendations(answers: DataFrame, enriched: DataFrame) -> DataFrame
         F.coalesce("vote_average", F.lit(0.0)).alias("vote_average"),
         "poster_url",
     )
+
+
+def lookup_traffic(lookups: DataFrame, served: DataFrame, movies: DataFrame) -> DataFrame:
+    """Requests per UTC day and route, and how many of them the service can answer.
+
+    A ``recommend`` request is answered when its user has served recs, a
+    ``movie`` request when the catalog has its id, ``health`` always and any
+    other route never. Requests are counted per id first, so an account asked
+    for very often is one row a day in the joins.
+    """
+    counts = lookups.groupBy(F.to_date("requested_at").alias("day"), "route", "user_id", "movie_id").agg(
+        F.count("*").alias("n")
+    )
+    users = served.select("user_id", F.lit(True).alias("has_recs")).distinct()
+    catalog = movies.select("movie_id", F.lit(True).alias("in_catalog")).distinct()
+    answered = (
+        F.when(F.col("route") == "recommend", F.col("has_recs"))
+        .when(F.col("route") == "movie", F.col("in_catalog"))
+        .when(F.col("route") == "health", True)
+    )
+    return (
+        counts.join(users, "user_id", "left")
+        .join(catalog, "movie_id", "left")
+        .groupBy("day", "route")
+        .agg(F.sum("n").alias("n_requests"), F.sum(F.when(answered, F.col("n")).otherwise(0)).alias("n_answered"))
+        .withColumn("answered_pct", F.col("n_answered") * F.lit(100.0) / F.col("n_requests"))
+    )

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.cleaning import CLEAN_RATINGS_SQL
+from marquee.functions.genres import genre_tokens, primary_genre
+from marquee.operators.cleaning import CLEAN_RATINGS_SQL, clean_rating_rows
 
 COLD_THRESHOLD = 5
 
@@ -72,6 +73,43 @@ FROM c ORDER BY n_users DESC, movie_id LIMIT 10
 """
 
 
+POPULAR_BY_GENRE_SQL = f"""
+WITH c AS (
+  SELECT string_split(m.genres, '|')[1] AS genre, m.movie_id, COUNT(DISTINCT r.user_id) AS n_users
+  FROM ({CLEAN_RATINGS_SQL}) r JOIN movies m ON m.movie_id = r.movie_id
+  WHERE m.genres <> '' GROUP BY 1, 2
+)
+SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY n_users DESC, movie_id) AS INTEGER) AS pop_rank,
+       movie_id, n_users
+FROM c QUALIFY pop_rank <= 10
+"""
+
+VIEWER_SEGMENTS_SQL = f"""
+WITH u AS (SELECT user_id, COUNT(*) AS n, SUM(rating) AS total FROM ({CLEAN_RATINGS_SQL}) GROUP BY user_id),
+j AS (
+  SELECT v.user_id IS NOT NULL AS registered, age, CASE WHEN upper(gender) IN ('M', 'F') THEN upper(gender) END AS gender,
+         occupation, n, total
+  FROM viewers v FULL JOIN u ON u.user_id = v.user_id
+)
+SELECT age, gender, occupation, count_if(registered) AS n_viewers, COUNT(n) AS n_raters,
+       CAST(coalesce(SUM(n), 0) AS BIGINT) AS n_ratings, SUM(total) / SUM(n) AS mean_rating,
+       COUNT(*) FILTER (n < 5) AS cold_users, 100.0::DOUBLE * COUNT(*) FILTER (n < 5) / greatest(COUNT(n), 1) AS cold_pct
+FROM j GROUP BY registered, age, gender, occupation
+"""
+
+RATING_TIME_PROFILE_SQL = """
+WITH d AS (
+  SELECT CAST(date_trunc('month', rated_at) AS DATE) AS month,
+         CAST(floor((epoch_us(logged_at) - epoch_us(rated_at)) / 1000000) AS BIGINT) AS delay
+  FROM ratings
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+)
+SELECT month, COUNT(*) AS n_ratings, quantile_disc(delay, 0.5) AS delay_p50_s,
+       quantile_disc(delay, 0.95) AS delay_p95_s, quantile_disc(delay, 0.99) AS delay_p99_s, MAX(delay) AS delay_max_s
+FROM d GROUP BY month
+"""
+
+
 def side_by_side(*frames: DataFrame) -> DataFrame:
     """Put one-row frames next to each other as a single row."""
     out = frames[0]
@@ -116,12 +154,12 @@ def approx_dataset_stats(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_rating_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_rating_quantiles(clean: DataFrame, accuracy: int = 200) -> DataFrame:
     """Per movie: exact count and approximate rating quartiles.
 
     ``percentile_approx`` keeps a mergeable sketch per movie, so a very popular
     movie is summarised without gathering its ratings in one task. With the
-    default accuracy the rank error is at most ``n / 10000``.
+    default accuracy the rank error is at most ``n / 200``.
     """
     q = F.percentile_approx("rating", [0.25, 0.5, 0.75], accuracy)
     return (
@@ -223,3 +261,76 @@ def popular_movies(clean: DataFrame, movies: DataFrame, top_n: int = 10) -> Data
     top = counts.orderBy(F.desc("n_users"), F.asc("movie_id")).limit(top_n)
     rank = F.row_number().over(Window.orderBy(F.desc("n_users"), F.asc("movie_id")))
     return top.select("movie_id", "n_users", rank.cast("int").alias("pop_rank"))
+
+
+def popular_by_genre(clean: DataFrame, movies: DataFrame, top_n: int = 10) -> DataFrame:
+    """Each primary genre's ``top_n`` catalog movies by distinct raters, ties by id.
+
+    A fallback for unknown users who name a taste. The primary genre is the
+    first token as written; movies without genres are left out.
+    """
+    raters = clean.select("user_id", "movie_id").distinct().groupBy("movie_id").agg(F.count("*").alias("n_users"))
+    genres = movies.where(F.col("genres") != "").select("movie_id", primary_genre(genre_tokens("genres")).alias("genre"))
+    rank = F.row_number().over(Window.partitionBy("genre").orderBy(F.desc("n_users"), F.asc("movie_id")))
+    return (
+        raters.join(genres, "movie_id")
+        .withColumn("pop_rank", rank)
+        .where(F.col("pop_rank") <= top_n)
+        .select("genre", "pop_rank", "movie_id", "n_users")
+    )
+
+
+def viewer_segments(clean: DataFrame, viewers: DataFrame, threshold: int = COLD_THRESHOLD) -> DataFrame:
+    """Viewers, ratings and the cold share per age bucket, gender and occupation.
+
+    Ratings are added up per user before the join, so a heavy account is one
+    row there. Null ages and genders other than M or F (either case) form
+    groups of their own; raters who are not registered form one more row with
+    no viewers.
+    """
+    per_user = clean.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    gender = F.upper("gender")
+    people = viewers.select(
+        "user_id", "age", F.when(gender.isin("M", "F"), gender).alias("gender"), "occupation", F.lit(True).alias("registered")
+    )
+    cold = F.count_if(F.col("n") < threshold)
+    return (
+        people.join(per_user, "user_id", "full")
+        .groupBy("registered", "age", "gender", "occupation")
+        .agg(
+            F.count("registered").alias("n_viewers"),
+            F.count("n").alias("n_raters"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_ratings"),
+            F.try_divide(F.sum("total"), F.sum("n")).alias("mean_rating"),
+            cold.alias("cold_users"),
+            (cold * F.lit(100.0) / F.greatest(F.count("n"), F.lit(1))).alias("cold_pct"),
+        )
+        .drop("registered")
+    )
+
+
+def rating_time_profile(ratings: DataFrame) -> DataFrame:
+    """Clean ratings per month of ``rated_at``, with exact quantiles of their arrival delay.
+
+    Delays are whole seconds, rounded down. Rows are first counted per month
+    and delay, so the running count that finds the quantiles works on distinct
+    delays, not on ratings.
+    """
+    micros = F.unix_micros("logged_at") - F.unix_micros("rated_at")
+    delay = ((micros - F.pmod(micros, F.lit(1_000_000))) / 1_000_000).cast("bigint")
+    counts = (
+        clean_rating_rows(ratings)
+        .groupBy(F.trunc("rated_at", "month").alias("month"), delay.alias("delay"))
+        .agg(F.count("*").alias("n"))
+    )
+    month = Window.partitionBy("month")
+    share = F.sum("n").over(month.orderBy("delay")) * 100 / F.sum("n").over(month)
+
+    def at_least(percent: int) -> F.Column:
+        return F.min(F.when(F.col("share") >= percent, F.col("delay"))).alias(f"delay_p{percent}_s")
+
+    return (
+        counts.withColumn("share", share)
+        .groupBy("month")
+        .agg(F.sum("n").alias("n_ratings"), at_least(50), at_least(95), at_least(99), F.max("delay").alias("delay_max_s"))
+    )

@@ -156,42 +156,46 @@ def train_and_recommend(
     modelled user gets ``top_n`` unseen movies from their 3 x ``top_n`` best,
     and every cold user with a content list gets that list instead. Hybrid
     mode: warm users get blended lists from their 5 x ``top_n`` best, cold
-    users content lists. Writes the recs (CSV), the catalog (pipe CSV) and
-    the model under ``out_dir``.
+    users content lists. Writes the recs (CSV), the catalog (pipe CSV), the
+    model and the metrics (Parquet) under ``out_dir``.
     """
     if hybrid:
         check_alpha(alpha)
     spark = ratings.sparkSession
     work_root(spark)
     clean = clean_ratings(ratings).persist(StorageLevel.MEMORY_AND_DISK)
-    split = split_ratings(clean)
-    train, test = train_part(split), test_part(split)
-    if model is None:
-        model = fit_als(train, rank=rank, max_iter=max_iter, reg_param=reg_param)
+    try:
+        split = split_ratings(clean)
+        train, test = train_part(split), test_part(split)
+        if model is None:
+            model = fit_als(train, rank=rank, max_iter=max_iter, reg_param=reg_param)
 
-    # One scoring pass serves both the candidates and the evaluation lists;
-    # it is checkpointed so that neither recomputes it.
-    over_fetch = 5 if hybrid else 3
-    uf, itf = factor_tables(model)
-    top = top_k_scores(uf, itf, max(over_fetch * top_n, k)).checkpoint()
+        # One scoring pass serves both the candidates and the evaluation lists;
+        # it is checkpointed so that neither recomputes it.
+        over_fetch = 5 if hybrid else 3
+        uf, itf = factor_tables(model)
+        top = top_k_scores(uf, itf, max(over_fetch * top_n, k)).checkpoint()
 
-    content = recommend_content(clean, movies, top_n, cold_threshold)
-    if hybrid:
-        recs = hybrid_recommendations(
-            model, clean, movies, content, top_n, over_fetch, alpha, cold_threshold, top
-        )
-    else:
-        recs = merge_cold_recs(als_recommendations(model, clean, top_n, over_fetch, top), content)
-    recs = recs.checkpoint()
+        content = recommend_content(clean, movies, top_n, cold_threshold)
+        if hybrid:
+            recs = hybrid_recommendations(
+                model, clean, movies, content, top_n, over_fetch, alpha, cold_threshold, top
+            )
+        else:
+            recs = merge_cold_recs(als_recommendations(model, clean, top_n, over_fetch, top), content)
+        recs = recs.checkpoint()
 
-    quality = model_quality(model, test, k, top)
-    metrics = side_by_side(quality, list_quality(recs, movies))
+        quality = model_quality(model, test, k, top)
+        metrics_path = f"{out_dir}/metrics"
+        side_by_side(quality, list_quality(recs, movies)).write.mode("overwrite").parquet(metrics_path)
+        metrics = spark.read.parquet(metrics_path)
 
-    recs_path = write_recs(recs, f"{out_dir}/user_recs")
-    catalog_path = write_catalog(clean_movies(movies), f"{out_dir}/movies")
-    model_path = save_model(model, f"{out_dir}/als_model")
-    clean.unpersist()
-    return BatchResult(recs, metrics, model, recs_path, catalog_path, model_path)
+        recs_path = write_recs(recs, f"{out_dir}/user_recs")
+        catalog_path = write_catalog(clean_movies(movies), f"{out_dir}/movies")
+        model_path = save_model(model, f"{out_dir}/als_model")
+        return BatchResult(recs, metrics, model, recs_path, catalog_path, model_path)
+    finally:
+        clean.unpersist()
 
 
 def tuned_train_and_recommend(

@@ -189,6 +189,21 @@ def top_n_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def popular_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each primary genre's ten most-rated movies."""
+    return stats.popular_by_genre(_clean(spark, data_dir), _movies(spark, data_dir))
+
+
+def viewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings and cold-start share by viewer age, gender and occupation."""
+    return stats.viewer_segments(_clean(spark, data_dir), read_table(spark, data_dir, "viewers"))
+
+
+def rating_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per month and how long they took to arrive."""
+    return stats.rating_time_profile(read_table(spark, data_dir, "ratings"))
+
+
 # Raw layouts -----------------------------------------------------------------
 
 
@@ -216,11 +231,11 @@ def read_movie_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean typed ratings from the ``::`` rating lines (catalog from the byte lines)."""
-    ds = files.load_lines(
+    """Clean typed ratings from the ``::`` lines, written with the parsed catalog and a size report."""
+    loaded = files.load_lines(
         read_table(spark, data_dir, "rating_lines"), read_table(spark, data_dir, "movie_lines")
     )
-    return ds.ratings
+    return files.write_dataset(loaded, fresh_dir(spark, "dataset")).ratings
 
 
 # Content recommendations -------------------------------------------------------
@@ -290,24 +305,23 @@ def _fit_default(spark: SparkSession, data_dir: str) -> als_ops.ALSModel:
 
 
 def fit_als(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User factors of the default model fitted on the training split."""
-    return als_ops.user_factor_table(_fit_default(spark, data_dir))
+    """User factors of the default model fitted on the training split, written beside the movie factors."""
+    users, _ = als_ops.write_factor_tables(_fit_default(spark, data_dir), fresh_dir(spark, "factors"))
+    return spark.read.parquet(users)
 
 
 def save_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-pair predictions of a fitted model and of the same model saved and reloaded."""
+    """Predictions for each distinct test pair by a fitted model and by the same model saved and reloaded."""
     model = _fit_default(spark, data_dir)
-    path = als_ops.save_model(model, fresh_dir(spark, "als_model"))
-    reloaded = als_ops.load_model(path)
-    test = als_ops.model_input(_test(spark, data_dir))
-    a = model.transform(test).select("user", "item", "rating", F.col("prediction").alias("prediction"))
-    b = reloaded.transform(test).select("user", "item", F.col("prediction").alias("reloaded_prediction"))
-    return a.join(b, ["user", "item"]).select(
+    reloaded = als_ops.load_model(als_ops.save_model(model, fresh_dir(spark, "als_model")))
+    pairs = als_ops.model_input(_test(spark, data_dir)).select("user", "item").distinct()
+    fresh = model.transform(pairs).withColumnRenamed("prediction", "fresh_prediction")
+    return reloaded.transform(fresh).select(
         F.col("user").cast("bigint").alias("user_id"),
         F.col("item").cast("bigint").alias("movie_id"),
-        "prediction",
-        "reloaded_prediction",
-    ).distinct()
+        F.col("fresh_prediction").alias("prediction"),
+        F.col("prediction").alias("reloaded_prediction"),
+    )
 
 
 def tune_als_report(spark: SparkSession, data_dir: str) -> DataFrame:

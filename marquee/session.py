@@ -2,9 +2,9 @@
 
 Jobs that cut lineage or write intermediate tables put them under the folder
 named by ``spark.checkpoint.dir``, which on a cluster is shared storage that
-survives the loss of an executor. Only when that setting is missing does a
-job fall back to a folder under the SQL warehouse directory, which on a
-cluster is shared storage too.
+survives the loss of an executor. Without that setting a local session uses a
+folder under its SQL warehouse; a cluster session fails, because executors
+could not see each other's files.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared work folder: ``spark.checkpoint.dir``, or a warehouse folder if unset.
+    """The shared work folder: ``spark.checkpoint.dir``, or in local mode a warehouse folder if unset.
 
     The session's SparkContext is given a checkpoint directory under that
     folder when it has none, so ``DataFrame.checkpoint`` and model
@@ -25,6 +25,8 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_marquee_work"
     root = root.rstrip("/")
     context = _context(spark)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.ids import checked_int, decimal_number, whole_number
+from marquee.operators.cleaning import clean_movies
 from marquee.operators.stats import dataset_stats
 from marquee.sources.lines import (
     CSV_OPTIONS,
@@ -108,7 +109,7 @@ def checked_ratings(ratings: DataFrame) -> DataFrame:
 def load_lines(rating_lines: DataFrame, movie_lines: DataFrame, encoding: str = LATIN_1) -> Dataset:
     """Build the dataset from ``::`` rating lines and ``::`` catalog byte lines."""
     ratings = checked_ratings(clean_rating_lines(rating_lines))
-    movies = read_movie_lines(movie_lines, "raw", encoding).select("movie_id", "title", "genres")
+    movies = clean_movies(read_movie_lines(movie_lines, "raw", encoding))
     return Dataset(ratings, movies, dataset_stats(ratings))
 
 
@@ -146,5 +147,13 @@ def load_dataset(spark: SparkSession, data_dir: str, encoding: str = LATIN_1) ->
         movies = read_movie_lines(text_lines(spark, movies_path), "raw", encoding).select(
             "movie_id", "title", "genres"
         )
-    return Dataset(ratings, movies, dataset_stats(ratings))
+    return Dataset(ratings, clean_movies(movies), dataset_stats(ratings))
+
 
+def write_dataset(dataset: Dataset, out_dir: str) -> Dataset:
+    """Write ratings, catalog and size report as Parquet tables under ``out_dir``; return them as read back."""
+    written = []
+    for name in ("ratings", "movies", "stats"):
+        getattr(dataset, name).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        written.append(dataset.ratings.sparkSession.read.parquet(f"{out_dir}/{name}"))
+    return Dataset(*written)

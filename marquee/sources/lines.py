@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.ids import decimal_number, whole_number
+from marquee.functions.ids import decimal_number, is_whole_number, whole_number
 
 DELIMITER = "::"
 
@@ -111,17 +111,24 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "line_id",
         "line",
         F.size("_f").alias("_n"),
-        whole_number(trim_field(F.get(F.col("_f"), 0))).alias("user_id"),
-        whole_number(trim_field(F.get(F.col("_f"), 1))).alias("movie_id"),
+        trim_field(F.get(F.col("_f"), 0)).alias("_user"),
+        trim_field(F.get(F.col("_f"), 1)).alias("_movie"),
         decimal_number(trim_field(F.get(F.col("_f"), 2))).alias("rating"),
     )
     reason = (
         F.when(F.col("_n") < 3, "too_few_fields")
-        .when(F.col("user_id").isNull(), "bad_user")
-        .when(F.col("movie_id").isNull(), "bad_movie")
+        .when(~is_whole_number("_user"), "bad_user")
+        .when(~is_whole_number("_movie"), "bad_movie")
         .when(F.col("rating").isNull() | F.isnan("rating"), "bad_rating")
     )
-    return parsed.withColumn("reason", reason).drop("_n")
+    return parsed.select(
+        "line_id",
+        "line",
+        whole_number("_user").alias("user_id"),
+        whole_number("_movie").alias("movie_id"),
+        "rating",
+        reason.alias("reason"),
+    )
 
 
 def clean_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -145,11 +152,12 @@ def rating_line_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def ingest_rating_lines(lines: DataFrame, out_dir: str, line_col: str = "line") -> tuple[str, str]:
     """Write clean typed ratings and a quarantine table of rejected lines.
 
-    Both come from one parse of the lines, persisted so it is not repeated:
     ``<out_dir>/ratings`` holds ``(user_id, movie_id, rating)`` and
-    ``<out_dir>/quarantine`` holds ``(line_id, line, reason)``.
+    ``<out_dir>/quarantine`` holds ``(line_id, line, reason)``. Each output
+    parses the lines on its own: parsing costs less than keeping the whole
+    log, raw text included, between the two.
     """
-    parsed = parse_rating_lines(lines, line_col).persist()
+    parsed = parse_rating_lines(lines, line_col)
     ratings_path, quarantine_path = f"{out_dir}/ratings", f"{out_dir}/quarantine"
     parsed.where(F.col("reason").isNull()).select("user_id", "movie_id", "rating").write.mode(
         "overwrite"
@@ -157,7 +165,6 @@ def ingest_rating_lines(lines: DataFrame, out_dir: str, line_col: str = "line")
     parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode(
         "overwrite"
     ).parquet(quarantine_path)
-    parsed.unpersist()
     return ratings_path, quarantine_path
 
 
@@ -188,9 +195,12 @@ CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue":
 
 
 def csv_field_count(line: Column | str) -> Column:
-    """Number of comma-separated fields, commas inside quotes not counted."""
+    """Number of comma-separated fields, commas inside quotes not counted.
+
+    A doubled quote closes and reopens its field, which leaves the count as it is.
+    """
     c = F.col(line) if isinstance(line, str) else line
-    unquoted = F.regexp_replace(c, r'"(?:[^"]|"")*"', "q")
+    unquoted = F.regexp_replace(c, r'"[^"]*"', "q")
     return F.size(F.split(unquoted, ",", -1))
 
 

@@ -10,13 +10,15 @@ nothing is lost and nothing is counted twice.
 The hourly and per-user jobs write per-batch *partial* aggregates (counts,
 sums, maxima) and need no state store: a late row simply adds a partial row
 for its own window, which is how window updates are emitted as late data
-arrives. The clean ingest keeps one state entry per event to drop repeated
-deliveries. Readers fold the batch outputs into the final answer with one
-aggregation; :func:`compact` can fold them into a single folder.
+arrives. The clean ingest writes each batch's earliest delivery per event in
+the same way. Readers fold the batch outputs into the final answer with one
+aggregation. :func:`compact` folds all batches so far into one partial result,
+from which a reader goes on with later batches only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +75,15 @@ def rating_events(
     return reader.parquet(source_dir)
 
 
+def rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``<data_dir>/ratings.parquet`` as a stream, be it one file or a folder of part files.
+
+    The stream source takes a plain path for a folder; a pattern that matches
+    only the table's own name makes it accept a single file too.
+    """
+    return spark.readStream.schema(RATINGS_SCHEMA).parquet(f"{data_dir.rstrip('/')}/ratings.parque[t]")
+
+
 def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH_COL}={batch_id}"
 
@@ -89,11 +100,17 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 # Clean ingest ------------------------------------------------------------------
 
 
-def write_batch(paths: StreamPaths):
-    """``foreachBatch`` handler that writes a micro-batch to its batch-id folder."""
+def fold_events(rows: DataFrame) -> DataFrame:
+    """One row per event with its earliest ``logged_at``."""
+    return rows.groupBy(*DEDUP_KEY).agg(F.min("logged_at").alias("logged_at"))
+
+
+def clean_events_batch(paths: StreamPaths):
+    """``foreachBatch`` handler that writes a micro-batch's clean events to its batch-id folder."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(paths.table, batch_id))
+        events = fold_events(batch.where(is_clean_rating()))
+        events.write.mode("overwrite").parquet(_batch_dir(paths.table, batch_id))
 
     return handle
 
@@ -104,51 +121,25 @@ def stream_clean_ratings(spark: SparkSession, source: DataFrame, paths: StreamPa
     A row is rejected when an id or the rating is missing or the rating is
     NaN; rejects go to a Parquet file sink (exactly once through its own
     checkpoint). Copies of an event (same user, movie, rating and rating
-    time) are folded by a stateful streaming aggregation that keeps the
-    earliest ``logged_at`` per event: each micro-batch looks up only its own
-    events in the state store, and emits an event when it is new or when an
-    earlier copy arrives. The emitted rows are appended to the table by batch
-    id; ``read_clean_table`` keeps the earliest row per event.
-
-    For very many distinct events, use the RocksDB state store provider
-    (``spark.sql.streaming.stateStore.providerClass``).
+    time) are folded within their batch, and ``read_clean_table`` folds those
+    of different batches, so the stream keeps no state however long it runs.
     """
-    events = (
-        source.where(is_clean_rating())
-        .groupBy(*DEDUP_KEY)
-        .agg(F.min("logged_at").alias("logged_at"))
-    )
-    clean_query = (
-        events.writeStream.outputMode("update")
-        .foreachBatch(write_batch(paths))
-        .option("checkpointLocation", paths.checkpoint + "/clean")
-    )
-    queries = []
     if paths.rejects:
-        rejects = source.where(~F.coalesce(is_clean_rating(), F.lit(False)))
-        queries.append(
-            rejects.writeStream.format("parquet")
+        writer = (
+            source.where(~F.coalesce(is_clean_rating(), F.lit(False)))
+            .writeStream.format("parquet")
             .option("path", paths.rejects)
             .option("checkpointLocation", paths.checkpoint + "/rejects")
         )
-    queries.append(clean_query)
-    started = []
-    for writer in queries:
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        started.append(writer.start())
-    if available_now:
-        for q in started:
-            q.awaitTermination()
-    return started[-1]
+        rejects = (writer.trigger(availableNow=True) if available_now else writer).start()
+        if available_now:
+            rejects.awaitTermination()
+    return _run(source, clean_events_batch(paths), paths.checkpoint + "/clean", available_now)
 
 
-def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
+def read_clean_table(spark: SparkSession, table: str, compacted: str | None = None) -> DataFrame:
     """One row per event with its earliest ``logged_at`` over all batches."""
-    return (
-        spark.read.parquet(table)
-        .groupBy(*DEDUP_KEY)
-        .agg(F.min("logged_at").alias("logged_at"))
-    )
+    return fold_events(partials(spark, table, compacted))
 
 
 # Hourly movie ratings --------------------------------------------------------------
@@ -178,13 +169,17 @@ def stream_hourly_movie_ratings(
     return _run(source, hourly_partials_batch(paths), paths.checkpoint, available_now)
 
 
-def read_hourly_movie_ratings(spark: SparkSession, table: str) -> DataFrame:
+def fold_hourly(rows: DataFrame) -> DataFrame:
+    """Counts and rating sums added up per movie and hour."""
+    return rows.groupBy("movie_id", "window_start").agg(
+        F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum")
+    )
+
+
+def read_hourly_movie_ratings(spark: SparkSession, table: str, compacted: str | None = None) -> DataFrame:
     """Fold the partials: ``(movie_id, window_start, n, mean_rating)``."""
-    return (
-        spark.read.parquet(table)
-        .groupBy("movie_id", "window_start")
-        .agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("_sum"))
-        .select("movie_id", "window_start", "n", (F.col("_sum") / F.col("n")).alias("mean_rating"))
+    return fold_hourly(partials(spark, table, compacted)).select(
+        "movie_id", "window_start", "n", (F.col("rating_sum") / F.col("n")).alias("mean_rating")
     )
 
 
@@ -209,24 +204,51 @@ def stream_user_activity(spark: SparkSession, source: DataFrame, paths: StreamPa
     return _run(source, activity_partials_batch(paths), paths.checkpoint, available_now)
 
 
-def read_user_activity(spark: SparkSession, table: str, cold_threshold: int = COLD_THRESHOLD) -> DataFrame:
+def fold_activity(rows: DataFrame) -> DataFrame:
+    """Counts added up and the latest rating time per user."""
+    return rows.groupBy("user_id").agg(F.sum("n").alias("n"), F.max("last_rated_at").alias("last_rated_at"))
+
+
+def read_user_activity(
+    spark: SparkSession, table: str, compacted: str | None = None, cold_threshold: int = COLD_THRESHOLD
+) -> DataFrame:
     """Fold the partials: ``(user_id, n_ratings, is_cold, last_rated_at)``."""
-    return (
-        spark.read.parquet(table)
-        .groupBy("user_id")
-        .agg(F.sum("n").alias("n_ratings"), F.max("last_rated_at").alias("last_rated_at"))
-        .select(
-            "user_id",
-            "n_ratings",
-            (F.col("n_ratings") < cold_threshold).alias("is_cold"),
-            "last_rated_at",
-        )
+    return fold_activity(partials(spark, table, compacted)).select(
+        "user_id", F.col("n").alias("n_ratings"), (F.col("n") < cold_threshold).alias("is_cold"), "last_rated_at"
     )
 
 
-def compact(spark: SparkSession, table: str, reader, out: str) -> str:
-    """Fold a partials table through its reader into one folder at ``out``."""
-    reader(spark, table).write.mode("overwrite").parquet(out)
+# Compaction --------------------------------------------------------------------------
+
+
+def partials(spark: SparkSession, table: str, compacted: str | None = None) -> DataFrame:
+    """Partial rows of all batches; those that ``compacted`` covers are read from there."""
+    rows = spark.read.parquet(table)
+    if compacted is None:
+        return rows
+    folded = spark.read.parquet(compacted)
+    last = folded.agg(F.max(BATCH_COL)).first()[0]
+    return rows if last is None else folded.unionByName(rows.where(F.col(BATCH_COL) > last))
+
+
+def compact(
+    spark: SparkSession,
+    table: str,
+    fold: Callable[[DataFrame], DataFrame],
+    out: str,
+    compacted: str | None = None,
+) -> str:
+    """Fold all batches of a partials table into one partial result at ``out``.
+
+    ``fold`` is the table's own (``fold_events``, ``fold_hourly`` or
+    ``fold_activity``). The result stays partial and is filed under the last
+    batch it covers, so readers given ``out`` add later batches to it, and the
+    next compaction can start from it through ``compacted``.
+    """
+    rows = partials(spark, table, compacted)
+    last = rows.agg(F.max(BATCH_COL)).first()[0]
+    if last is not None:
+        fold(rows.where(F.col(BATCH_COL) <= last)).write.mode("overwrite").parquet(_batch_dir(out, last))
     return out
 
 
@@ -241,19 +263,19 @@ def _paths(spark: SparkSession, name: str, rejects: bool = False) -> StreamPaths
 def stream_clean_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the rating log as a stream; return the clean table."""
     paths = _paths(spark, "stream_clean_ratings", rejects=True)
-    stream_clean_ratings(spark, rating_events(spark, data_dir, "ratings.parquet"), paths)
+    stream_clean_ratings(spark, rating_log(spark, data_dir), paths)
     return read_clean_table(spark, paths.table)
 
 
 def stream_hourly_movie_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the rating log into hourly per-movie counts and means."""
     paths = _paths(spark, "stream_hourly_movie_ratings")
-    stream_hourly_movie_ratings(spark, rating_events(spark, data_dir, "ratings.parquet"), paths)
+    stream_hourly_movie_ratings(spark, rating_log(spark, data_dir), paths)
     return read_hourly_movie_ratings(spark, paths.table)
 
 
 def stream_user_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the rating log into running per-user activity."""
     paths = _paths(spark, "stream_user_activity")
-    stream_user_activity(spark, rating_events(spark, data_dir, "ratings.parquet"), paths)
+    stream_user_activity(spark, rating_log(spark, data_dir), paths)
     return read_user_activity(spark, paths.table)

@@ -91,3 +91,18 @@ def test_run_named_job(spark, tmp_path):
     assert run.main(["dataset_stats", "--data-dir", sf_dir("sf0.01"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 1
     assert run.main(["no_such_job", "--data-dir", sf_dir("sf0.01"), "--out", out]) == 1
+
+
+def test_metrics_are_written_and_the_command_succeeds(spark, tmp_path):
+    import math
+
+    d = sf_dir("odd")
+    out = str(tmp_path / "run")
+    status = batch.main(
+        ["--ratings-table", f"{d}/ratings.parquet", "--movies-table", f"{d}/movies.parquet", "--out-dir", out,
+         "--rank", "4", "--max-iter", "2"]
+    )
+    assert status == 0
+    metrics = spark.read.parquet(f"{out}/metrics").collect()[0].asDict()
+    assert {"rmse", "drop_pct", "precision", "recall", "ndcg", "coverage_pct", "diversity"} <= set(metrics)
+    assert all(math.isfinite(v) for v in metrics.values())

@@ -18,6 +18,9 @@ CASES = {
     "movie_popularity_summary": (q.movie_popularity_summary, stats.MOVIE_POPULARITY_SUMMARY_SQL),
     "activity_buckets": (q.activity_buckets, stats.ACTIVITY_BUCKETS_SQL),
     "popular_movies": (q.popular_movies, stats.POPULAR_MOVIES_SQL),
+    "popular_by_genre": (q.popular_by_genre, stats.POPULAR_BY_GENRE_SQL),
+    "viewer_segments": (q.viewer_segments, stats.VIEWER_SEGMENTS_SQL),
+    "rating_time_profile": (q.rating_time_profile, stats.RATING_TIME_PROFILE_SQL),
     "segment_users": (q.segment_users, stats.SEGMENT_USERS_SQL),
     "user_profiles": (q.user_profiles, content.USER_PROFILES_SQL),
     "clean_ratings": (q.clean_ratings, cleaning.CLEAN_RATINGS_SQL),

@@ -6,17 +6,14 @@ import pytest
 
 from marquee.operators import serving
 
-# A small catalog made up for the test, using titles of well-known films.
+# Invented movies and served lists; of user 32's movies only 43 is in the catalog.
 CATALOG = [
-    (1193, "One Flew Over the Cuckoo's Nest (1975)", "Drama"),
-    (260, "Star Wars: Episode IV - A New Hope (1977)", "Action|Adventure|Sci-Fi"),
-    (1210, "Star Wars: Episode VI - Return of the Jedi (1983)", "Action|Adventure|Sci-Fi"),
-    (2028, "Saving Private Ryan (1998)", "Action|Drama|War"),
-    (589, "Terminator 2: Judgment Day (1991)", "Action|Sci-Fi|Thriller"),
-    (296, "Pulp Fiction (1994)", "Comedy|Crime|Drama"),
+    (41, "The Glass Orchard (1979)", "Drama|Fantasy"),
+    (42, "Second Tide (1992)", "Adventure"),
+    (43, "Low Sun (2008)", "Western|Drama"),
+    (44, "Tin Parade (2017)", "Comedy"),
 ]
-# Served lists made up for the test; four of user 2's movies are not in the catalog.
-LISTS = {1: [1193, 260, 1210, 2028, 589], 2: [296, 1270, 593, 2396, 2571]}
+LISTS = {31: [43, 41, 44], 32: [70, 43, 71, 72]}
 LOOKUP_SCHEMA = "request_id BIGINT, route STRING, user_id BIGINT, movie_id BIGINT, limit_n INT"
 
 
@@ -38,36 +35,50 @@ def _answers(spark, fixture, requests, missing="unknown"):
     return {k: sorted(v, key=lambda r: r.rec_rank) for k, v in by_req.items()}
 
 
-def test_health(spark, fixture):
+def test_health_counts_users_with_recs_and_movies(spark, fixture):
     movies, served = fixture
     h = serving.service_health(served, movies).collect()[0]
-    assert (h.n_users, h.n_movies) == (2, 6)
+    assert (h.n_users, h.n_movies) == (2, 4)
 
 
 def test_limits_and_unknown_user(spark, fixture):
-    reqs = [
-        (1, "recommend", 1, None, None),
-        (2, "recommend", 1, None, 3),
-        (3, "recommend", 1, None, 0),
-        (4, "recommend", 1, None, 100),
-        (5, "recommend", 99999, None, None),
-        (6, "recommend", 1, None, -4),
-        (7, "health", None, None, None),
-    ]
+    # request id -> limit asked for and rows expected from a list of three
+    cases = {1: (None, 3), 2: (2, 2), 3: (0, 1), 4: (1000, 3), 5: (-7, 1)}
+    reqs = [(i, "recommend", 31, None, limit) for i, (limit, _) in cases.items()]
+    reqs += [(6, "recommend", 404, None, None), (7, "health", None, None, None), (8, "recommend", None, None, 5)]
     ans = _answers(spark, fixture, reqs)
-    assert len(ans[1]) == 5 and len(ans[2]) == 3 and len(ans[3]) == 1 and len(ans[4]) == 5
-    assert len(ans[6]) == 1 and 5 not in ans and 7 not in ans
-    first = ans[1][0]
-    assert (first.movie_id, first.title, first.genres) == (1193, CATALOG[0][1], "Drama")
+    assert {i: len(rows) for i, rows in ans.items()} == {i: n for i, (_, n) in cases.items()}
+    assert [(r.movie_id, r.title, r.genres) for r in ans[2]] == [
+        (43, "Low Sun (2008)", "Western|Drama"),
+        (41, "The Glass Orchard (1979)", "Drama|Fantasy"),
+    ]
 
 
 def test_missing_catalog_modes(spark, fixture):
-    reqs = [(1, "recommend", 2, None, None)]
+    reqs = [(1, "recommend", 32, None, None)]
     unknown = _answers(spark, fixture, reqs)[1]
-    assert len(unknown) == 5
-    assert [r.title for r in unknown[1:]] == ["Unknown"] * 4 and unknown[1].genres == ""
+    assert [r.title for r in unknown] == ["Unknown", "Low Sun (2008)", "Unknown", "Unknown"]
+    assert unknown[0].genres == ""
     dropped = _answers(spark, fixture, reqs, missing="drop")[1]
-    assert [(r.movie_id, r.rec_rank) for r in dropped] == [(296, 1)]
+    assert [(r.movie_id, r.rec_rank) for r in dropped] == [(43, 1)]
+
+
+def test_traffic_counts_requests_that_can_be_answered(spark, fixture):
+    movies, served = fixture
+    rows = [
+        ("recommend", 31, None), ("recommend", 31, None), ("recommend", 404, None), ("recommend", None, 41),
+        ("movie", None, 42), ("movie", 31, 99), ("health", None, None), ("other", 31, 41),
+    ]
+    lookups = spark.createDataFrame(rows, "route STRING, user_id BIGINT, movie_id BIGINT").selectExpr(
+        "*", "timestamp'2024-12-05 23:59:59' AS requested_at"
+    )
+    got = {r.route: (str(r.day), r.n_requests, r.n_answered, r.answered_pct) for r in serving.lookup_traffic(lookups, served, movies).collect()}
+    assert got == {
+        "recommend": ("2024-12-05", 4, 2, 50.0),
+        "movie": ("2024-12-05", 2, 1, 50.0),
+        "health": ("2024-12-05", 1, 1, 100.0),
+        "other": ("2024-12-05", 1, 0, 0.0),
+    }
 
 
 def test_upper_clamp_with_long_list(spark):
@@ -82,12 +93,10 @@ def test_upper_clamp_with_long_list(spark):
 
 def test_movie_details(spark, fixture):
     movies, _ = fixture
-    lookups = spark.createDataFrame(
-        [(1, "movie", None, 1193, None), (2, "movie", None, 99999, None), (3, "movie", None, 1193, None), (4, "movie", None, None, None)],
-        LOOKUP_SCHEMA,
-    )
+    asked = [44, 99, 44, None]
+    lookups = spark.createDataFrame([(i, "movie", None, m, None) for i, m in enumerate(asked)], LOOKUP_SCHEMA)
     got = sorted(map(tuple, serving.serve_movie_details(lookups, movies).collect()))
-    assert [g[0] for g in got] == [1, 3] and "Cuckoo" in got[0][2]
+    assert got == [(0, 44, "Tin Parade (2017)", "Comedy"), (2, 44, "Tin Parade (2017)", "Comedy")]
 
 
 def test_lists_order(spark, fixture):
@@ -126,9 +135,9 @@ def test_serving_from_published_table(spark, fixture, tmp_path):
     recs_path, _ = outputs.publish_serving_tables(served, clean_movies(movies), str(tmp_path / "pub"), n_files=2)
     published = spark.read.parquet(recs_path)
     lookups = spark.createDataFrame(
-        [(1, "recommend", 1, None, 3), (2, "recommend", 2, None, None), (3, "recommend", 7, None, 5)],
+        [(1, "recommend", 31, None, 2), (2, "recommend", 32, None, None), (3, "recommend", 7, None, 5)],
         LOOKUP_SCHEMA,
     )
     a = sorted(map(tuple, serving.serve_recommendations(lookups, published, movies).collect()))
     b = sorted(map(tuple, serving.serve_recommendations(lookups, served, movies).collect()))
-    assert a == b and len(a) == 8
+    assert a == b and len(a) == 6

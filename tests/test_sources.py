@@ -87,7 +87,7 @@ def test_load_dataset_dat_layout(spark, tmp_path):
     _write(tmp_path / "movies.dat", "10::Café (2001)::A|B\n11::short\n".encode("latin-1"))
     ds = files.load_dataset(spark, str(tmp_path))
     assert sorted(map(tuple, ds.ratings.collect())) == [(1, 10, 4.0), (1, 10, 4.0), (3, 12, 3.5)]
-    assert [tuple(r) for r in ds.movies.collect()] == [(10, "Café (2001)", "A|B")]
+    assert [tuple(r) for r in ds.movies.collect()] == [(10, "Café (2001)", ["A", "B"])]
     s = ds.stats.collect()[0]
     assert (s.n_users, s.n_movies, s.n_ratings) == (2, 2, 3)
 
@@ -98,18 +98,41 @@ def test_load_dataset_prefers_csv_and_fails_on_missing(spark, tmp_path):
     _write(tmp_path / "movies.csv", 'movieId,title,genres\n10,"Say ""Hi"", Bob (2000)",X\n'.encode())
     ds = files.load_dataset(spark, str(tmp_path))
     assert [tuple(r) for r in ds.ratings.collect()] == [(1, 10, 4.0)]
-    assert [tuple(r) for r in ds.movies.collect()] == [(10, 'Say "Hi", Bob (2000)', "X")]
+    assert [tuple(r) for r in ds.movies.collect()] == [(10, 'Say "Hi", Bob (2000)', ["X"])]
     with pytest.raises(FileNotFoundError):
         files.load_dataset(spark, str(tmp_path / "nowhere"))
 
 
-def test_load_dataset_rejects_wide_ids(spark, tmp_path):
-    _write(tmp_path / "ratings.dat", b"4294967296::10::4::1\n")
+@pytest.mark.parametrize("wide", [b"4294967296", b"12345678901234567890"])
+def test_load_dataset_rejects_wide_ids(spark, tmp_path, wide):
+    _write(tmp_path / "ratings.dat", wide + b"::10::4::1\n")
     _write(tmp_path / "movies.dat", b"10::A (2000)::A\n")
     with pytest.raises(Exception, match="does not fit 32 bits"):
         files.load_dataset(spark, str(tmp_path)).ratings.collect()
 
 
+def test_long_numbers_are_not_listed_as_rejects(spark):
+    rows = [(1, "12345678901234567890::10::4::1"), (2, "x::10::4::1")]
+    rejects = lines.rating_line_rejects(spark.createDataFrame(rows, "line_id BIGINT, line STRING")).collect()
+    assert [(r.line_id, r.reason) for r in rejects] == [(2, "bad_user")]
+
+
+def test_written_dataset_reads_back(spark, tmp_path):
+    _write(tmp_path / "ratings.dat", b"1::10::4::1\n2::10::5::1\n")
+    _write(tmp_path / "movies.dat", b"10::A (2000)::X|Y\n")
+    back = files.write_dataset(files.load_dataset(spark, str(tmp_path)), str(tmp_path / "out"))
+    assert back.ratings.count() == 2
+    assert [tuple(r) for r in back.movies.collect()] == [(10, "A (2000)", ["X", "Y"])]
+    assert tuple(back.stats.collect()[0])[:3] == (2, 1, 2)
+
+
+def test_long_quoted_csv_field(spark):
+    title = 'a ""long"", title ' * 1200
+    rows = [(1, f'7,"{title}",Drama'), (2, f'8,"{title}"')]
+    got = lines.read_movie_csv(spark.createDataFrame(rows, "line_id BIGINT, line STRING")).orderBy("line_id").collect()
+    assert [(r.title, r.genres) for r in got] == [(title.replace('""', '"'), "Drama"), (title.replace('""', '"'), None)]
+
+
 def test_catalog_round_trip(spark, tmp_path):
     rows = [
         (1, 'Say "Hi", Bob (2000)', "A|B"),
@@ -117,6 +140,7 @@ def test_catalog_round_trip(spark, tmp_path):
         (3, "Amélie | Pipe (2001)", ""),
         (4, "", "X"),
         (5, "  Padded (1953) ", " A | b"),
+        (6, 'Two\nlines "quoted" (2000)', "X"),
     ]
     movies = spark.createDataFrame(rows, "movie_id BIGINT, title STRING, genres STRING")
     path = outputs.write_catalog(clean_movies(movies), str(tmp_path / "movies"))
@@ -127,6 +151,7 @@ def test_catalog_round_trip(spark, tmp_path):
         (3, "Amélie | Pipe (2001)", ""),
         (4, "", "X"),
         (5, "  Padded (1953) ", " A | b"),
+        (6, 'Two\nlines "quoted" (2000)', "X"),
     ]
     outputs.write_catalog(clean_movies(movies.where("movie_id = 1")), path, single_file=True)
     assert outputs.read_csv_folder(spark, path, outputs.CATALOG_SCHEMA).count() == 1
@@ -222,6 +247,7 @@ def test_merging_in_batches_equals_one_pass(spark, tmp_path):
         for u in range(1, 4)
         for m in range(1, 3)
     ]
+    rows.append((9, 9, 3.0, base, None))
     log = spark.createDataFrame(
         rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, logged_at TIMESTAMP"
     )

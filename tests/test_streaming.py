@@ -6,6 +6,7 @@ import datetime as dt
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -150,7 +151,7 @@ def test_replayed_batches_change_nothing(spark, tmp_path):
     rows0 = _rows(7)
     batch0, batch1 = _batch(spark, rows0), _batch(spark, _rows(8) + rows0[:5])
     for name, make, read in [
-        ("clean", rs.write_batch, rs.read_clean_table),
+        ("clean", rs.clean_events_batch, rs.read_clean_table),
         ("hourly", rs.hourly_partials_batch, rs.read_hourly_movie_ratings),
         ("activity", rs.activity_partials_batch, rs.read_user_activity),
     ]:
@@ -164,11 +165,32 @@ def test_replayed_batches_change_nothing(spark, tmp_path):
         assert rows_of(read(spark, paths.table).collect()) == once
 
 
-def test_compacted_partials_read_the_same(spark, tmp_path):
+@pytest.mark.parametrize(
+    "batch, read, fold",
+    [
+        (rs.activity_partials_batch, rs.read_user_activity, rs.fold_activity),
+        (rs.hourly_partials_batch, rs.read_hourly_movie_ratings, rs.fold_hourly),
+        (rs.clean_events_batch, rs.read_clean_table, rs.fold_events),
+    ],
+)
+def test_reading_goes_on_after_compaction(spark, tmp_path, batch, read, fold):
     paths = _paths(tmp_path, "compact")
-    handle = rs.activity_partials_batch(paths)
+    handle = batch(paths)
     handle(_batch(spark, _rows(9)), 0)
     handle(_batch(spark, _rows(10)), 1)
-    before = rows_of(rs.read_user_activity(spark, paths.table).collect())
-    out = rs.compact(spark, paths.table, rs.read_user_activity, str(tmp_path / "compacted"))
-    assert rows_of(spark.read.parquet(out).collect()) == before
+    first = rs.compact(spark, paths.table, fold, str(tmp_path / "first"))
+    assert rows_of(read(spark, paths.table, first).collect()) == rows_of(read(spark, paths.table).collect())
+    handle(_batch(spark, _rows(9)), 2)
+    second = rs.compact(spark, paths.table, fold, str(tmp_path / "second"), first)
+    handle(_batch(spark, _rows(11)), 3)
+    for compacted in (first, second):
+        assert rows_of(read(spark, paths.table, compacted).collect()) == rows_of(read(spark, paths.table).collect())
+
+
+def test_log_streams_from_a_file_and_from_a_folder(spark, tmp_path):
+    rows = _batch(spark, _rows(3) + _rows(4))
+    rows.repartition(3).write.parquet(str(tmp_path / "folder" / "ratings.parquet"))
+    _write_part(tmp_path / "file", "ratings", _rows(3) + _rows(4))
+    for job in (rs.stream_clean_ratings_job, rs.stream_hourly_movie_ratings_job, rs.stream_user_activity_job):
+        got = [rows_of(job(spark, str(tmp_path / form)).collect()) for form in ("folder", "file")]
+        assert got[0] == got[1] and got[0]
