@@ -28,7 +28,7 @@ from marquee.llm.blocks import list_bounds, slices_by_bytes
 TEXT_BYTES_PER_BATCH = 8 << 20
 WORD_BYTES_PER_QUERY = 1 << 18
 #: Encoded words that a worker remembers between batches.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 ID_BYTES_PER_BATCH = 4 << 20
 
 # The split pattern of the byte-level vocabulary. White space is written out

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +57,7 @@ def linked_pairs(a: QuantisedTile, b: QuantisedTile, threshold: float) -> Iterat
 
 
 def _tile(rows: pa.Table, side: int) -> tuple[np.ndarray, np.ndarray, QuantisedTile]:
-    own = rows.filter(pa.compute.equal(rows["tile"], side)).combine_chunks()
+    own = rows.filter(pc.equal(rows["tile"], side)).combine_chunks()
     vectors = own["vector"].combine_chunks().flatten().to_numpy().reshape(own.num_rows, -1)
     return own["node"].to_numpy(), own["copies"].to_numpy(), QuantisedTile(vectors)
 

@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 SAMPLE_DOCS = 128
 SAMPLE_CHARS = 128
 BLOCK = 512
-TEXT_BYTES_PER_BATCH = 8 << 20
+TEXT_BYTES_PER_BATCH = 2 << 20
 
 # Byte classes: every ASCII character that is not a letter is one separator.
 _SEPARATOR = ord(" ")
