@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+ARROW_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BYTES = "8m"
+
+
+def map_texts(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """``rows.mapInArrow(run, schema)`` with batches bounded by bytes as well as by rows.
+
+    Thousands of long texts in one batch would fill a worker and the buffers
+    that feed it. The bound is a setting of the session; one that the session
+    already has is left as it is.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(ARROW_BYTES_CONF, None) is None:
+        conf.set(ARROW_BYTES_CONF, ARROW_BYTES)
+    return rows.mapInArrow(run, schema)
 
 
 def slices_by_bytes(

@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from marquee.llm.blocks import list_bounds, slices_by_bytes
+from marquee.llm.blocks import list_bounds, map_texts, slices_by_bytes
 
-TEXT_BYTES_PER_BATCH = 8 << 20
+TEXT_BYTES_PER_BATCH = 2 << 20
 WORD_BYTES_PER_QUERY = 1 << 18
 #: Encoded words that a worker remembers between batches.
 KNOWN_WORDS = 150_000
-ID_BYTES_PER_BATCH = 4 << 20
+ID_BYTES_PER_BATCH = 1 << 20
 
 # The split pattern of the byte-level vocabulary. White space is written out
 # because Java's \s covers ASCII only.
@@ -210,14 +210,14 @@ def encode(
     """
     rows = _words(docs, pattern, key, text)
     schema = StructType([rows.schema["key"], StructField("ids", BinaryType())])
-    return rows.mapInArrow(lambda b: _encode_batches(b, ranks_path), schema).withColumnRenamed("key", key)
+    return map_texts(rows, lambda b: _encode_batches(b, ranks_path), schema).withColumnRenamed("key", key)
 
 
 def decode(encoded: DataFrame, ranks_path: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
     """``(key, ids, decoded)``: the bytes that each row's ids stand for; null ids count as none."""
     rows = encoded.select(F.col(key).alias("key"), F.coalesce(F.col(ids), F.lit(b"")).alias("ids"))
     schema = StructType([*rows.schema.fields, StructField("decoded", BinaryType())])
-    decoded = rows.mapInArrow(lambda b: _decode_batches(b, ranks_path), schema)
+    decoded = map_texts(rows, lambda b: _decode_batches(b, ranks_path), schema)
     return decoded.withColumnRenamed("key", key).withColumnRenamed("ids", ids)
 
 
@@ -227,6 +227,6 @@ def encode_and_decode(
     """``decode(encode(docs))`` in one pass, so a task needs one worker and one vocabulary."""
     rows = _words(docs, pattern, key, text)
     schema = StructType([rows.schema["key"], StructField("ids", BinaryType()), StructField("decoded", BinaryType())])
-    return rows.mapInArrow(
-        lambda b: _decode_batches(_encode_batches(b, ranks_path), ranks_path), schema
+    return map_texts(
+        rows, lambda b: _decode_batches(_encode_batches(b, ranks_path), ranks_path), schema
     ).withColumnRenamed("key", key)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from marquee.llm.blocks import slices_by_bytes, sums_between
+from marquee.llm.blocks import map_texts, slices_by_bytes, sums_between
 
 UNDETERMINED = "und"
 SAMPLE_DOCS = 128
@@ -178,7 +178,7 @@ def _predict(docs: DataFrame, references: dict[str, str], text: str, carried: Co
                 ["carried", "lang_pred", "score"],
             )
 
-    return rows.mapInArrow(run, schema)
+    return map_texts(rows, run, schema)
 
 
 def identify_language(

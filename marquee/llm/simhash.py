@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from marquee.llm.blocks import merge_labels, tile_pairs, whole_groups
+from marquee.llm.blocks import map_texts, merge_labels, tile_pairs, whole_groups
 from marquee.llm.components import connected_components
 from marquee.session import work_root
 
@@ -55,7 +55,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, key: str = "doc_id", text: s
             bits = np.array([fingerprint(t.as_py(), shingle) for t in batch.column("text")], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(bits.view(np.int64))], ["key", "fingerprint"])
 
-    return rows.mapInArrow(run, "key bigint, fingerprint bigint")
+    return map_texts(rows, run, "key bigint, fingerprint bigint")
 
 
 def near_pairs(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:

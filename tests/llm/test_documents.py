@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -156,6 +157,18 @@ def test_components_of_random_links(spark):
     assert got == {i: want[i] for pair in pairs if pair[0] != pair[1] for i in pair}
 
 
+def test_long_texts_reach_workers_in_bounded_batches(spark):
+    long_texts = spark.range(3000, numPartitions=1).select(F.expr("repeat('word ', 2000)").alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "bytes"])
+
+    batches = blocks.map_texts(long_texts, sizes, "n bigint, bytes bigint").collect()
+    assert sum(b["n"] for b in batches) == 3000
+    assert max(b["bytes"] for b in batches) < 10 << 20
+
+
 def test_labels_merge_into_the_smallest_position():
     label = blocks.merge_labels(np.arange(8), np.array([7, 3, 5]), np.array([3, 1, 5]))
     assert label.tolist() == [0, 1, 2, 1, 4, 5, 6, 1]
