@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marquee.functions.genres import genre_set, jaccard
 from marquee.operators.cleaning import CLEAN_RATINGS_SQL
 from marquee.operators.ranking import rank_desc, seen_pairs, top_n_per_user
+from marquee.operators.skew import HOT_FRACTION
 from marquee.operators.stats import COLD_THRESHOLD, segment_users
 
 DEFAULT_PROFILE = ["Action", "Sci-Fi", "Thriller", "Adventure"]
@@ -126,16 +127,29 @@ def genre_jaccard(movies: DataFrame, profile: list[str] | None = None) -> DataFr
     return movie_token_sets(movies).select("movie_id", jaccard("tokens", target).alias("jaccard"))
 
 
-def cold_users(clean: DataFrame, cold_threshold: int = COLD_THRESHOLD) -> DataFrame:
-    """Users with fewer than ``cold_threshold`` clean rows."""
-    return segment_users(clean, cold_threshold).where("is_cold").select("user_id")
+def cold_ratings(clean: DataFrame, cold_threshold: int = COLD_THRESHOLD) -> DataFrame:
+    """The clean rows of cold users.
+
+    Accounts holding more than a thousandth of the log, fewer than a thousand
+    of them, are dropped by a broadcast join before the rest is shuffled by user.
+    """
+    segments = segment_users(clean, cold_threshold)
+    total = segments.agg(F.sum("n_ratings").alias("total"))
+    heavy = (
+        segments.where(~F.col("is_cold"))
+        .join(F.broadcast(total))
+        .where(F.col("n_ratings") > F.col("total") * HOT_FRACTION)
+        .select("user_id")
+    )
+    cold = segments.where("is_cold").select("user_id")
+    return clean.join(F.broadcast(heavy), "user_id", "left_anti").join(cold, "user_id", "left_semi")
 
 
 def cold_user_profiles(
     clean: DataFrame, movies: DataFrame, cold_threshold: int = COLD_THRESHOLD
 ) -> tuple[DataFrame, DataFrame]:
     """Rated pairs of cold users, and their non-empty profiles ``(user_id, profile)``."""
-    pairs = seen_pairs(clean).join(cold_users(clean, cold_threshold), "user_id", "left_semi")
+    pairs = seen_pairs(cold_ratings(clean, cold_threshold))
     return pairs, profiles_of(pairs, movies, "profile")
 
 
