@@ -315,6 +315,21 @@ def test_a_passage_is_found_whose_sentences_occur_alone_in_earlier_texts(spark):
     assert (row.start_word, row.end_word) == (70, 130)
 
 
+def test_passages_with_many_edits_are_found(spark):
+    draw = random.Random(4)
+    texts, planted = [], 60
+    for i in range(planted):
+        size, edits = [(60, 9), (55, 6), (50, 5)][i % 3]
+        passage = sentence(draw, size)
+        copy = list(passage)
+        for at in draw.sample(range(5, size - 5), edits):
+            copy[at] = f"edited{at}"
+        texts += [sentence(draw, 90) + p + sentence(draw, 90) for p in (passage, copy)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = passages.repeated_passages(docs).collect()
+    assert {(r.doc_id, r.other_doc_id) for r in rows} == {(2 * i + 1, 2 * i) for i in range(planted)}
+
+
 def test_chains_equal_a_quadratic_search():
     draw = np.random.default_rng(2)
     x = np.sort(draw.choice(200, 40, replace=False))
