@@ -1,124 +1,96 @@
 """Mixing sources to target weights by proportionally fair scheduling.
 
-Each source is cut into blocks of about equal bytes. In a period of fixed
-length, block ``k`` of a source with share ``w`` may not be placed before slot
-``k / w`` and must be placed by slot ``(k + 1) / w``; taking the earliest
-deadline first meets them all, so at every point of the mix each source is
-within one block of its share. The pattern repeats every period, which makes
-the slot of any block a formula: only the pattern is computed on the driver,
-and documents find their places independently of each other.
+Each source is cut into blocks of about equal bytes. In an ideal mix all sources
+flow at once, each at the rate of its weight, until it runs out and the others
+speed up. Block ``k`` of a source may not be placed before the ideal mix reaches
+it and is due when the ideal mix has passed it; taking the earliest deadline
+first keeps every source within one block of its exact share at every point.
+Only the order of blocks is computed on the driver, one slot a block; documents
+find their places independently of each other.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
-PERIOD = 1000
-#: Sources scheduled on their own; smaller ones beyond these are mixed as one.
-MAX_SOURCES = 250
 #: Default weights are sizes to this power, which lifts small sources.
 EXPONENT = 0.5
+#: Up to so many blocks, their slots are sent to every executor.
+BROADCAST_BLOCKS = 1 << 20
 
 
-def whole_shares(weights: list[float], period: int = PERIOD) -> list[int]:
-    """Whole slots per period in proportion to ``weights``, at least one each, adding up to ``period``."""
-    total = math.fsum(weights)
-    spare = period - len(weights)
-    exact = [w / total * spare for w in weights]
-    shares = [1 + math.floor(e) for e in exact]
-    by_rest = sorted(range(len(weights)), key=lambda i: (math.floor(exact[i]) - exact[i], i))
-    for i in by_rest[: period - sum(shares)]:
-        shares[i] += 1
-    return shares
-
-
-def fair_slots(shares: list[int]) -> list[list[int]]:
-    """The slots of each source's blocks in one period of ``sum(shares)`` slots."""
-    period = sum(shares)
-    waiting = [(0, i, 0) for i in range(len(shares))]
-    ready: list[tuple[int, int, int]] = []
-    slots: list[list[int]] = [[] for _ in shares]
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
+def ideal_times(blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """When the ideal mix has passed 0, 1, 2, ... blocks in all.
+
+    Time runs so that a source flows at ``weights`` blocks per unit.
+    """
+    ends = blocks / weights
+    order = np.argsort(ends, kind="stable")
+    flowing = np.append(np.cumsum(weights[order][::-1])[::-1][1:], 0.0)[: len(order)]
+    passed = np.cumsum(blocks[order]) + flowing * ends[order]
+    return np.interp(np.arange(blocks.sum()), np.append(0.0, passed), np.append(0.0, ends[order]))
+
+
+def fair_order(blocks: list[int], weights: list[float]) -> tuple[np.ndarray, np.ndarray]:
+    """``(source, block)`` of every slot, for sources of ``blocks`` blocks each."""
+    counts = np.array(blocks, dtype=np.int64)
+    times = ideal_times(counts, np.array(weights, dtype=float))
+    source, block = np.empty(len(times), dtype=np.int32), np.empty(len(times), dtype=np.int64)
+    waiting = [(0.0, i, 0) for i in range(len(blocks))]
+    ready: list[tuple[float, int, int]] = []
+    for slot, now in enumerate((times * (1 + 1e-12)).tolist()):
+        while waiting and (waiting[0][0] <= now or not ready):
             _, i, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(k + 1) * period // shares[i]), i, k))
+            heapq.heappush(ready, ((k + 1) / weights[i], i, k))
         _, i, k = heapq.heappop(ready)
-        slots[i].append(slot)
-        if k + 1 < shares[i]:
-            heapq.heappush(waiting, ((k + 1) * period // shares[i], i, k + 1))
-    return slots
+        source[slot], block[slot] = i, k
+        if k + 1 < blocks[i]:
+            heapq.heappush(waiting, ((k + 1) / weights[i], i, k + 1))
+    return source, block
 
 
-def phases(blocks: list[int], weights: list[float]) -> list[tuple[int, int, int, int, list[int]]]:
-    """``(source, first_block, end_block, first_slot, slots)`` per source and phase.
+def place_rows(
+    docs: DataFrame,
+    weights: dict[str, float] | None = None,
+    block_bytes: int = BLOCK_BYTES,
+    key: str = "doc_id",
+    source: str = "source",
+    text: str = "text",
+) -> DataFrame:
+    """``(row, source, block, slot, shuffled)`` with every input column inside ``row``.
 
-    A phase ends when a source runs out; the others go on with their weights
-    scaled up. There are at most as many phases as sources.
+    Slots are those of ``mix_sources``; ``shuffled`` orders the rows of a slot.
     """
-    done, slot, out = [0] * len(blocks), 0, []
-    while active := [i for i, n in enumerate(blocks) if done[i] < n]:
-        shares = whole_shares([weights[i] for i in active])
-        periods = min(-(-(blocks[i] - done[i]) // share) for i, share in zip(active, shares))
-        for i, share, slots in zip(active, shares, fair_slots(shares)):
-            end = min(blocks[i], done[i] + periods * share)
-            out.append((i, done[i], end, slot, slots))
-            done[i] = end
-        slot += periods * PERIOD
-    return out
-
-
-def _placed(
-    docs: DataFrame, weights: dict[str, float] | None, block_bytes: int, key: str, source: str, text: str
-) -> DataFrame:
-    """``(row, source, block, slot, shuffled)`` with every input column inside ``row``."""
     spark = docs.sparkSession
     size = F.coalesce(F.octet_length(text), F.lit(0)) + 1
-    sizes = docs.groupBy(F.col(source).alias("source")).agg(F.sum(size).alias("bytes"))
-    largest = sizes.orderBy(F.desc("bytes"), F.asc("source")).limit(MAX_SOURCES).collect()
-    total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    bytes_of = [r["bytes"] for r in largest]
-    # The last entry stands for all sources beyond the largest.
-    bytes_of.append(total - sum(bytes_of))
+    name = F.col(source).cast("string").alias("source")
+    sizes = docs.groupBy(name).agg(F.sum(size).alias("bytes")).orderBy(F.desc("bytes"), F.asc("source")).collect()
     if weights is None:
-        targets = [b**EXPONENT for b in bytes_of]
+        targets = [r["bytes"] ** EXPONENT for r in sizes]
     else:
         least = min(weights.values())
-        targets = [weights.get(r["source"], least) for r in largest] + [least]
-    blocks = [-(-b // block_bytes) for b in bytes_of]
-    plan = spark.createDataFrame(
-        phases(blocks, targets), "number int, first long, end long, first_slot long, slots array<long>"
-    )
+        targets = [weights.get(r["source"], least) for r in sizes]
+    blocks = [-(-r["bytes"] // block_bytes) for r in sizes]
     numbers = spark.createDataFrame(
-        [(r["source"], i, blocks[i]) for i, r in enumerate(largest)], "source string, number int, blocks long"
+        [(r["source"], i, blocks[i]) for i, r in enumerate(sizes)], "source string, number int, blocks long"
     )
-    shuffled = F.xxhash64(F.lit(42), key)
-    rows = docs.select(
-        F.struct("*").alias("row"), F.col(source).cast("string").alias("source"), shuffled.alias("shuffled")
+    number, block = fair_order(blocks, targets)
+    slots = spark.createDataFrame(
+        pa.table({"number": number, "block": block, "slot": np.arange(len(block), dtype=np.int64)})
     )
-    numbered = rows.join(F.broadcast(numbers), rows["source"].eqNullSafe(numbers["source"]), "left").select(
-        "row",
-        rows["source"],
-        "shuffled",
-        F.coalesce("number", F.lit(len(largest))).alias("number"),
-        F.pmod("shuffled", F.coalesce("blocks", F.lit(max(1, blocks[-1])))).alias("block"),
+    shuffled = F.xxhash64(F.lit(42), key)
+    rows = docs.select(F.struct("*").alias("row"), name, shuffled.alias("shuffled"))
+    numbered = rows.join(F.broadcast(numbers), rows["source"].eqNullSafe(numbers["source"])).select(
+        "row", rows["source"], "shuffled", "number", F.pmod("shuffled", "blocks").alias("block")
     )
-    share, ahead = F.size("slots"), F.col("block") - F.col("first")
-    period = F.floor(ahead / share)
-    return (
-        numbered.join(F.broadcast(plan), "number")
-        .where("block >= first and block < end")
-        .select(
-            "row",
-            "source",
-            "block",
-            (F.col("first_slot") + period * PERIOD + F.get("slots", (ahead % share).cast("int"))).alias("slot"),
-            "shuffled",
-        )
+    return numbered.join(F.broadcast(slots) if len(block) <= BROADCAST_BLOCKS else slots, ["number", "block"]).select(
+        "row", "source", "block", "slot", "shuffled"
     )
 
 
@@ -139,7 +111,7 @@ def mix_sources(
     Documents are dealt to their source's blocks by the hash of ``key``, so
     blocks are equal in bytes on average. Repeated keys share a block.
     """
-    placed = _placed(docs, weights, block_bytes, key, source, text)
+    placed = place_rows(docs, weights, block_bytes, key, source, text)
     return placed.select(F.col("row")[key].alias(key), F.col("source").alias(source), "block", "slot")
 
 
@@ -152,5 +124,5 @@ def in_mixed_order(
     text: str = "text",
 ) -> DataFrame:
     """All rows and columns of ``docs``, laid out in the order of ``mix_sources``."""
-    placed = _placed(docs, weights, block_bytes, key, source, text)
+    placed = place_rows(docs, weights, block_bytes, key, source, text)
     return placed.repartitionByRange("slot", "shuffled").sortWithinPartitions("slot", "shuffled").select("row.*")

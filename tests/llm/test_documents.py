@@ -346,15 +346,25 @@ def test_chains_equal_a_quadratic_search():
     assert np.isclose(passages.SEED_WORDS * len(top) - gaps, best.max())
 
 
-def test_every_prefix_of_the_mix_is_within_a_block_of_the_weights():
-    weights = [5.0, 3.0, 1.0, 0.2, 0.013]
-    shares = mixing.whole_shares(weights, 997)
-    assert sum(shares) == 997 and min(shares) >= 1
-    slots = mixing.fair_slots(shares)
-    assert sorted(s for own in slots for s in own) == list(range(997))
-    for own, share in zip(slots, shares):
-        placed = np.isin(np.arange(997), own).cumsum()
-        assert (np.abs(placed - np.arange(1, 998) * share / 997) < 1).all()
+@pytest.mark.parametrize(
+    "weights",
+    [[5.0, 3.0, 1.0, 0.2, 0.013], [20.0] + [1.0] * 20, [300.0] + [1.0] * 300, [1 / (i + 1) for i in range(400)]],
+)
+def test_every_prefix_of_the_mix_is_within_a_block_of_the_weights(weights):
+    n, total = 20_000, sum(weights)
+    source, block = mixing.fair_order([int(n * w / total) + 1 for w in weights], weights)
+    for i, weight in enumerate(weights):
+        own = source == i
+        assert (block[own] == np.arange(own.sum())).all()
+        assert (np.abs(own.cumsum()[:n] - np.arange(1, n + 1) * weight / total) < 1 + 1e-6).all()
+
+
+def test_sources_that_run_out_leave_their_share_to_the_others_by_weight():
+    source, _ = mixing.fair_order([10, 4000, 2000], [7.0, 2.0, 1.0])
+    assert np.bincount(source).tolist() == [10, 4000, 2000]
+    assert (np.flatnonzero(source == 0) < 16).all()
+    late = (source[100:] == 1).cumsum() - np.arange(1, len(source) - 99) * 2 / 3
+    assert (np.abs(late) < 2).all()
 
 
 def test_mix_keeps_every_row_and_follows_the_weights(spark, odd, empty):
