@@ -384,6 +384,9 @@ def test_mix_keeps_every_row_and_follows_the_weights(spark, odd, empty):
     assert mixing.mix_sources(empty).count() == 0
     many = docs.withColumn("source", F.concat(F.lit("s"), F.col("doc_id") % 400))
     assert mixing.mix_sources(many, block_bytes=1000).count() == 5000
+    equal = {f"s{i}": 1.0 for i in range(400)}
+    first = mixing.mix_sources(many, equal, block_bytes=2000).where("slot < 400")
+    assert first.select("source").distinct().count() == 400
 
 
 def test_pipeline_stages_pass_on_whole_documents(spark):
