@@ -330,6 +330,16 @@ def test_passages_with_many_edits_are_found(spark):
     assert {(r.doc_id, r.other_doc_id) for r in rows} == {(2 * i + 1, 2 * i) for i in range(planted)}
 
 
+def test_every_copy_of_a_passage_in_one_text_is_found(spark):
+    draw = random.Random(5)
+    passage = sentence(draw, 60)
+    twice = sentence(draw, 100) + passage + sentence(draw, 200) + passage + sentence(draw, 50)
+    texts = [sentence(draw, 40) + passage + sentence(draw, 40), twice]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = passages.repeated_passages(docs).collect()
+    assert sorted((r.doc_id, r.start_word, r.end_word) for r in rows) == [(1, 100, 160), (1, 360, 420)]
+
+
 def test_chains_equal_a_quadratic_search():
     draw = np.random.default_rng(2)
     x = np.sort(draw.choice(200, 40, replace=False))
