@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marquee.llm import bpe
 from marquee.llm.exact_index import exact_duplicates
 from marquee.llm.language_id import reference_texts, with_known_language
-from marquee.llm.mixing import in_mixed_order
+from marquee.llm.mixing import in_mixed_order, place_rows
 from marquee.llm.queries import RANKS_FILE, tokenizer_file
 from marquee.llm.simhash import near_duplicates
 from marquee.session import fresh_dir
@@ -44,9 +44,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with the digest of the text they decode to."""
-    return bpe.encode_and_decode(docs, tokenizer_file(RANKS_FILE)).select(
-        "doc_id",
+    """Token ids of every document, with its slot in the mix and the digest of the text they decode to.
+
+    Files do not keep the order of rows; reading by ascending ``slot`` gives the mixed order.
+    """
+    placed = place_rows(docs).select(F.struct("row.doc_id", "slot").alias("place"), "row.text")
+    return bpe.encode_and_decode(placed, tokenizer_file(RANKS_FILE), key="place").select(
+        "place.doc_id",
+        "place.slot",
         "ids",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -412,3 +412,13 @@ def test_pipeline_stages_pass_on_whole_documents(spark):
     ids = {r.doc_id for r in kept.select("doc_id").collect()}
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).select("doc_id").collect()} == ids
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_token_ids_carry_the_slot_of_their_document(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rows = [(i, f"s{i % 3}", f"text {i} " * 60_000) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    slots = {r.doc_id: r.slot for r in mixing.mix_sources(docs).collect()}
+    tokens = corpus_pipeline.tokenize(spark, corpus_pipeline.mix(spark, docs, ""), "")
+    assert {r.doc_id: r.slot for r in tokens.select("doc_id", "slot").collect()} == slots
+    assert len(set(slots.values())) > 3
