@@ -197,6 +197,11 @@ def identify_language(
 
 
 def with_known_language(docs: DataFrame, references: dict[str, str], text: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, whose language can be told (not ``und``)."""
+    """The rows of ``docs``, all columns unchanged, whose language can be told (not ``und``).
+
+    Without references no language can be told from another, and only texts without a letter are left out.
+    """
+    if not references:
+        return docs.where(F.coalesce(F.col(text), F.lit("")).rlike(r"\p{L}"))
     known = _predict(docs, references, text, F.struct("*")).where(F.col("lang_pred") != UNDETERMINED)
     return known.select("carried.*")

@@ -422,3 +422,11 @@ def test_token_ids_carry_the_slot_of_their_document(spark):
     tokens = corpus_pipeline.tokenize(spark, corpus_pipeline.mix(spark, docs, ""), "")
     assert {r.doc_id: r.slot for r in tokens.select("doc_id", "slot").collect()} == slots
     assert len(set(slots.values())) > 3
+
+
+def test_documents_without_any_language_label_are_kept(spark, odd):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    docs = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert kept.count() == sum(any(c.isalpha() for c in t or "") for t in ODD_TEXTS)
