@@ -304,14 +304,16 @@ def test_planted_passages_are_found_and_clean_texts_are_not(spark):
         assert abs(r.other_start - planted[first]) <= 6 and r.identity >= 0.9
 
 
-def test_a_passage_is_found_whose_sentences_occur_alone_in_earlier_texts(spark):
+def test_a_passage_is_found_whose_parts_occur_alone_in_earlier_texts(spark):
     draw = random.Random(3)
-    sentences = [sentence(draw, 15) for _ in range(4)]
-    texts = [sentence(draw, 80) + s + sentence(draw, 80) for s in sentences]
-    texts += [sentence(draw, 70) + sum(sentences, []) + sentence(draw, 90) for _ in range(2)]
+    passage = sentence(draw, 60)
+    # The parts overlap, so every run of five words occurs in an earlier text.
+    parts = [passage[:24], passage[20:44], passage[40:]]
+    texts = [sentence(draw, 80) + part + sentence(draw, 80) for part in parts]
+    texts += [sentence(draw, 70) + passage + sentence(draw, 90) for _ in range(2)]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     (row,) = passages.repeated_passages(docs).collect()
-    assert (row.doc_id, row.other_doc_id, row.identity) == (5, 4, 1.0)
+    assert (row.doc_id, row.other_doc_id, row.identity) == (4, 3, 1.0)
     assert (row.start_word, row.end_word) == (70, 130)
 
 
