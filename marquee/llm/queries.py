@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import bpe
+from marquee.llm.alignment import align_tokens, rate_links
 from marquee.llm.chat import format_chats
 from marquee.llm.embeddings import link_embeddings
 from marquee.llm.exact_index import exact_duplicates
@@ -26,6 +27,7 @@ from marquee.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -103,3 +105,11 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One formatted training text per logged conversation that no longer one continues."""
     return format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut every document, and how usual each overlap is."""
+    docs = read_table(spark, data_dir, "documents")
+    aligned = align_tokens(docs, tokenizer_file(TOKENIZER_FILE), tokenizer_file(PIECES_FILE))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return rate_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"))
