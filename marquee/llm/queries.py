@@ -18,6 +18,7 @@ from marquee.llm.chat import format_chats
 from marquee.llm.embeddings import link_embeddings
 from marquee.llm.exact_index import exact_duplicates
 from marquee.llm.language_id import identify_language, reference_texts
+from marquee.llm.licenses import NOTICES, scan_licenses
 from marquee.llm.mixing import mix_sources
 from marquee.llm.passages import repeated_passages
 from marquee.llm.quality import score_quality
@@ -29,6 +30,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
 
+#: Notices that are also reported apart from all others.
+MAIN_NOTICES = ["under the mit license", "apache license version 2", "cc by nc"]
+
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
        doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
@@ -113,3 +117,22 @@ def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     aligned = align_tokens(docs, tokenizer_file(TOKENIZER_FILE), tokenizer_file(PIECES_FILE))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return rate_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states; places and labels of the main notices also apart."""
+    main = F.filter("notices", lambda n: n["phrase"].isin(MAIN_NOTICES))
+    places = F.transform(main, lambda n: n["word"])
+    names = F.create_map(*(F.lit(x) for phrase in MAIN_NOTICES for x in (phrase, NOTICES[phrase])))
+    labels = F.array_sort(F.array_distinct(F.transform(main, lambda n: names[n["phrase"]])))
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(main).cast("bigint").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        F.array_join(labels, ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        "expressions",
+    )
