@@ -158,14 +158,24 @@ def score_catalog(
 ) -> DataFrame:
     """Every catalog movie scored against every cold user's profile.
 
-    The output is, by definition, the full product of cold users with a
-    profile and the catalog. Use ``recommend_content`` when only each user's
-    best movies are needed: it avoids building this product.
+    The output holds, by definition, every pair of a cold user with a profile
+    and a catalog movie. Use ``recommend_content`` when only each user's best
+    movies are needed: it avoids building all pairs.
+
+    Scores depend on genre sets alone. So each distinct profile is scored once
+    against each distinct token set, both bounded by the genre vocabulary, and
+    the scores are joined to the movies and then to the users that have them.
+    A profile is known by the smallest user id that has it.
     """
     _, profiles = cold_user_profiles(clean, movies, cold_threshold)
-    return profiles.crossJoin(movie_token_sets(movies)).select(
-        "user_id", "movie_id", jaccard("profile", "tokens").alias("score")
+    sets = movie_token_sets(movies)
+    distinct = profiles.groupBy("profile").agg(F.min("user_id").alias("profile_id"))
+    scored = distinct.crossJoin(sets.select("tokens").distinct()).select(
+        "profile_id", "tokens", jaccard("profile", "tokens").alias("score")
     )
+    per_movie = scored.join(sets, "tokens").select("profile_id", "movie_id", "score")
+    users = profiles.join(distinct, "profile").select("user_id", "profile_id")
+    return users.join(per_movie, "profile_id").select("user_id", "movie_id", "score")
 
 
 def recommend_content(

@@ -7,9 +7,11 @@ freshly trained model, a reloaded one or any externally supplied factors.
 
 Top-k for every user is a blocked matrix product. Users and movies are cut
 into blocks of bounded size. One task holds a block of users and streams all
-movie blocks past it, computing a dense product with numpy and keeping each
-user's ``k`` best movies so far. The score matrix is never materialised as
-rows, and exactly ``k`` rows per user leave the tasks.
+movie blocks past it, keeping each user's ``k`` best movies so far. Movies come
+in order of the length of their factors. A score is at most the product of both
+lengths, so a user is left out of every block whose longest movie cannot reach
+their ``k``-th score. The score matrix is never materialised as rows, and exactly
+``k`` rows per user leave the tasks.
 """
 
 from __future__ import annotations
@@ -21,12 +23,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import FloatType
 
 from marquee.session import default_parallelism
 
-USER_BLOCK_ROWS = 2048
-ITEM_BLOCK_ROWS = 4096
+USER_BLOCK_ROWS = 16384
+ITEM_BLOCK_ROWS = 1024
+#: Users scored in one matrix product.
+USERS_PER_PRODUCT = 2048
+#: Rounding may lift a computed score above the product of the lengths by less than this share.
+ROUNDING = 1e-6
+
 
 def dot(a: F.Column | str, b: F.Column | str, size: int | None = None) -> F.Column:
     """Dot product of two numeric arrays, accumulated in double, left to right.
@@ -71,7 +78,8 @@ def _factors(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
     """Ids and features (one row each) of a block of ``(id, features)`` structs."""
     ids = block.values.field("id").to_numpy(zero_copy_only=False)
     features = block.values.field("features")
-    return ids, features.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+    values = features.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return ids, values.reshape(len(ids), -1)
 
 
 class RunningTopK:
@@ -79,30 +87,52 @@ class RunningTopK:
 
     def __init__(self, users: np.ndarray, features: np.ndarray, k: int) -> None:
         self.users, self.features, self.k = users, features, k
+        self.lengths = np.linalg.norm(features, axis=1)
         self.scores = np.full((len(users), k), -np.inf)
         self.movies = np.zeros((len(users), k), dtype=np.int64)
-
-    def add(self, movies: np.ndarray, features: np.ndarray, seen: tuple[np.ndarray, np.ndarray] | None) -> None:
-        """Score a block of movies; pairs ``(user, movie)`` in ``seen`` are passed over."""
-        scores = self.features @ features.T
-        if seen is not None:
-            user_order, movie_order = np.argsort(self.users), np.argsort(movies)
-            rows = np.searchsorted(self.users, seen[0], sorter=user_order)
-            cols = np.searchsorted(movies, seen[1], sorter=movie_order)
-            rows, cols = user_order[rows % len(self.users)], movie_order[cols % len(movies)]
-            known = (self.users[rows] == seen[0]) & (movies[cols] == seen[1])
-            scores[rows[known], cols[known]] = -np.inf
-        scores = np.hstack([self.scores, scores])
-        ids = np.hstack([self.movies, np.broadcast_to(movies, (len(self.users), len(movies)))])
-        least = np.partition(scores, -self.k, axis=1)[:, -self.k, None]
-        rows, cols = np.nonzero((scores >= least) & (scores > -np.inf))
-        order = np.lexsort((ids[rows, cols], -scores[rows, cols], rows))
-        rows, cols = rows[order], cols[order]
-        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        self.seen_rows = self.seen_movies = np.zeros(0, dtype=np.int64)
+
+    def pass_over(self, users: np.ndarray, movies: np.ndarray) -> None:
+        """Leave out the given pairs from now on; users of other blocks are ignored."""
+        by_id = np.argsort(self.users)
+        rows = by_id[np.searchsorted(self.users, users, sorter=by_id) % len(self.users)]
+        known = self.users[rows] == users
+        self.seen_rows = np.concatenate((self.seen_rows, rows[known]))
+        self.seen_movies = np.concatenate((self.seen_movies, movies[known]))
+
+    def add(self, movies: np.ndarray, features: np.ndarray) -> int:
+        """Score a block of movies for every user it may still matter to; return their number."""
+        longest = np.linalg.norm(features, axis=1).max() * (1 + ROUNDING)
+        open_users = np.flatnonzero(self.lengths * longest >= self.scores[:, -1])
+        by_id = np.argsort(movies)
+        seen_cols = by_id[np.searchsorted(movies, self.seen_movies, sorter=by_id) % len(movies)]
+        here = movies[seen_cols] == self.seen_movies
+        seen_rows, seen_cols = self.seen_rows[here], seen_cols[here]
+        for at in range(0, len(open_users), USERS_PER_PRODUCT):
+            rows = open_users[at : at + USERS_PER_PRODUCT]
+            scores = self.features[rows] @ features.T
+            place = np.searchsorted(rows, seen_rows) % len(rows)
+            seen = rows[place] == seen_rows
+            scores[place[seen], seen_cols[seen]] = -np.inf
+            self._merge(rows, movies, scores)
+        return len(open_users)
+
+    def _merge(self, rows: np.ndarray, movies: np.ndarray, scores: np.ndarray) -> None:
+        least = self.scores[rows, -1]
+        if scores.shape[1] >= self.k and np.isneginf(least).any():
+            least = np.maximum(least, np.partition(scores, -self.k, axis=1)[:, -self.k])
+        row, col = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        changed, row_of_new = np.unique(row, return_inverse=True)
+        kept = rows[changed]
+        row = np.concatenate((np.repeat(np.arange(len(kept)), self.k), row_of_new))
+        ids = np.concatenate((self.movies[kept].ravel(), movies[col]))
+        values = np.concatenate((self.scores[kept].ravel(), scores[changed[row_of_new], col]))
+        order = np.lexsort((ids, -values, row))
+        row = row[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
         best = place < self.k
-        rows, cols, place = rows[best], cols[best], place[best]
-        self.scores = np.full_like(self.scores, -np.inf)
-        self.scores[rows, place], self.movies[rows, place] = scores[rows, cols], ids[rows, cols]
+        target = kept[row[best]], place[best]
+        self.scores[target], self.movies[target] = values[order][best], ids[order][best]
 
     def rows(self) -> pa.RecordBatch:
         user, place = np.nonzero(self.scores > -np.inf)
@@ -112,38 +142,44 @@ class RunningTopK:
 
 def _stream_blocks(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top, seen, current = None, None, None
+        top, current = None, None
         for batch in batches:
             for ub, kind, block, pairs in zip(*(batch.column(c) for c in ("ub", "kind", "block", "seen"))):
                 if ub != current:
                     if top is not None:
                         yield top.rows()
-                    top, seen, current = None, None, ub
+                    top, current = None, ub
                 if kind.as_py() == _USERS:
                     top = RunningTopK(*_factors(block), k)
-                elif kind.as_py() == _SEEN:
-                    seen = tuple(pairs.values.field(c).to_numpy() for c in ("user_id", "movie_id"))
-                else:
-                    if top is not None:
-                        top.add(*_factors(block), seen)
-                    seen = None
+                elif top is not None and kind.as_py() == _SEEN:
+                    top.pass_over(*(pairs.values.field(c).to_numpy() for c in ("user_id", "movie_id")))
+                elif top is not None:
+                    top.add(*_factors(block))
         if top is not None:
             yield top.rows()
 
     return run
 
 
-# Rows of one user block arrive in this order: the users, then per movie block its seen pairs and its movies.
+# Rows of one user block arrive in this order: the users, their seen pairs, then the movies, longest factors first.
 _USERS, _SEEN, _MOVIES = 0, 1, 2
 
 
 def _block_of(id_col: str, n_blocks: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(id_col).cast("bigint")), F.lit(n_blocks))
+    return F.pmod(F.xxhash64(F.col(id_col).cast("bigint")), F.lit(n_blocks)).cast("int")
+
 
+def _blocks(factors: DataFrame, block: F.Column, number: str) -> DataFrame:
+    """One row per block, with its factors as 32-bit floats where the model has them so."""
+    kind = "float" if factors.schema["features"].dataType.elementType == FloatType() else "double"
+    member = F.struct(F.col("id").cast("bigint").alias("id"), F.col("features").cast(f"array<{kind}>").alias("features"))
+    return factors.withColumn(number, block).groupBy(number).agg(F.collect_list(member).alias("block"))
 
-def _blocks(factors: DataFrame, n_blocks: int, block_col: str) -> DataFrame:
-    member = F.struct(F.col("id").cast("bigint").alias("id"), F.col("features").cast("array<double>").alias("features"))
-    return factors.groupBy(_block_of("id", n_blocks).alias(block_col)).agg(F.collect_list(member).alias("block"))
+
+def _longest_first(factors: DataFrame, n_blocks: int) -> DataFrame:
+    """Factors in range partitions by falling length, ties by id."""
+    length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x)
+    return factors.repartitionByRange(n_blocks, F.desc(length), F.asc("id"))
 
 
 def block_counts(
@@ -173,36 +209,34 @@ def top_k_scores(
     Ranks order by score descending, then ``movie_id`` ascending. With
     ``seen(user_id, movie_id)``, those pairs are passed over while scoring, so
     a user gets ``k`` unseen movies however many they have rated. Blocks are
-    sized from the two table counts, taken when this is called, so no task
-    grows with the data. Users travel once and each movie block once per
-    user block.
+    sized from the two table counts, taken when this is called, and dealt to
+    one task each, so no task grows with the data. Users travel once and each
+    movie block once per user block.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     n_ub, n_ib = block_counts(user_factors, item_factors, user_block_rows, item_block_rows)
-    no_pairs = F.lit(None).cast("array<struct<user_id: bigint, movie_id: bigint>>")
-    every_user_block = F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1)).cast("array<bigint>"))
-    users = _blocks(user_factors, n_ub, "ub").select(
-        "ub", F.lit(-1).cast("bigint").alias("ib"), F.lit(_USERS).alias("kind"), "block", no_pairs.alias("seen")
-    )
-    rows = users.unionByName(
-        _blocks(item_factors, n_ib, "ib").select(
-            every_user_block.alias("ub"), "ib", F.lit(_MOVIES).alias("kind"), "block", no_pairs.alias("seen")
-        )
+    no_number = F.lit(None).cast("int").alias("ib")
+    no_pairs = F.lit(None).cast("array<struct<user_id: bigint, movie_id: bigint>>").alias("seen")
+    users = _blocks(user_factors, _block_of("id", n_ub), "ub")
+    movies = _blocks(_longest_first(item_factors, n_ib), F.spark_partition_id(), "ib")
+    every_user_block = F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("ub")
+    rows = users.select("ub", F.lit(_USERS).alias("kind"), no_number, "block", no_pairs).unionByName(
+        movies.select(every_user_block, F.lit(_MOVIES).alias("kind"), "ib", "block", no_pairs)
     )
     if seen is not None:
         pair = F.struct(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"))
         pairs = (
             seen.select("user_id", "movie_id")
             .distinct()
-            .groupBy(_block_of("user_id", n_ub).alias("ub"), _block_of("movie_id", n_ib).alias("ib"))
+            .groupBy(_block_of("user_id", n_ub).alias("ub"), _block_of("movie_id", n_ib).alias("part"))
             .agg(F.collect_list(pair).cast("array<struct<user_id: bigint, movie_id: bigint>>").alias("seen"))
         )
-        no_block = F.lit(None).cast(users.schema["block"].dataType)
-        rows = rows.unionByName(pairs.select("ub", "ib", F.lit(_SEEN).alias("kind"), no_block.alias("block"), "seen"))
+        no_block = F.lit(None).cast(rows.schema["block"].dataType).alias("block")
+        rows = rows.unionByName(pairs.select("ub", F.lit(_SEEN).alias("kind"), no_number, no_block, "seen"))
     return (
-        rows.repartition(n_ub, "ub")
-        .sortWithinPartitions("ub", "ib", "kind")
+        rows.repartitionById(n_ub, "ub")
+        .sortWithinPartitions("ub", "kind", "ib")
         .mapInArrow(_stream_blocks(k), "user_id bigint, movie_id bigint, score double, pos int")
         .withColumnRenamed("pos", rank_col)
     )

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.posters import DEFAULT_POSTER_BASE, fallback_poster_url, poster_url_sql
+from marquee.functions.times import utc_date
 from marquee.functions.titles import search_key
 from marquee.operators.ranking import rank_desc
 from marquee.operators.skew import split_join
 from marquee.operators.stats import side_by_side
+from marquee.session import work_root
 
 DEFAULT_LIMIT = 10
 MAX_LIMIT = 50
@@ -83,42 +85,43 @@ def serve_recommendations(
     """
     if missing not in ("unknown", "drop"):
         raise ValueError("missing must be 'unknown' or 'drop'")
-    requests = lookups.where(F.col("route") == "recommend").select(
-        "request_id", "user_id", clamped_limit(F.col("limit_n")).alias("_limit")
-    )
+    answers = _answers(lookups, _described(served, movies, missing), hot_split)
+    return answers.select("request_id", "user_id", "rec_rank", "movie_id", "score", "title", "genres")
+
+
+def _described(served: DataFrame, movies: DataFrame, missing: str) -> DataFrame:
+    """Served recs with their catalog title and genres."""
     catalog = movies.select("movie_id", "title", "genres", F.lit(True).alias("_in_catalog"))
     recs = served.select("user_id", "movie_id", "score", "rec_rank").join(
         catalog, "movie_id", "left"
     )
     if missing == "drop":
-        recs = (
+        return (
             recs.where(F.col("_in_catalog").isNotNull())
             .withColumn("rec_rank", rank_desc("user_id", "score").cast("int"))
         )
-    else:
-        recs = recs.select(
-            "user_id",
-            "movie_id",
-            "score",
-            "rec_rank",
-            F.when(F.col("_in_catalog").isNull(), F.lit("Unknown")).otherwise(F.col("title")).alias("title"),
-            F.when(F.col("_in_catalog").isNull(), F.lit("")).otherwise(F.col("genres")).alias("genres"),
-        )
+    return recs.select(
+        "user_id",
+        "movie_id",
+        "score",
+        "rec_rank",
+        F.when(F.col("_in_catalog").isNull(), F.lit("Unknown")).otherwise(F.col("title")).alias("title"),
+        F.when(F.col("_in_catalog").isNull(), F.lit("")).otherwise(F.col("genres")).alias("genres"),
+    )
+
+
+def _answers(lookups: DataFrame, recs: DataFrame, hot_split: bool) -> DataFrame:
+    """Every ``recommend`` request with its user's ``recs`` up to the request's limit."""
+    requests = lookups.where(F.col("route") == "recommend").select(
+        "request_id", "user_id", clamped_limit(F.col("limit_n")).alias("_limit")
+    )
     # No request asks for more than MAX_LIMIT rows, which also bounds the
     # rows per user that a hot user's broadcast carries.
     recs = recs.where(F.col("rec_rank") <= MAX_LIMIT)
     return (
         (split_join(requests, recs, "user_id") if hot_split else requests.join(recs, "user_id"))
         .where(F.col("rec_rank") <= F.col("_limit"))
-        .select(
-            "request_id",
-            "user_id",
-            F.col("rec_rank").cast("int").alias("rec_rank"),
-            "movie_id",
-            "score",
-            "title",
-            "genres",
-        )
+        .withColumn("rec_rank", F.col("rec_rank").cast("int"))
     )
 
 
@@ -205,13 +208,19 @@ def enrich_movies(
     )
 
 
-def enrich_recommendations(answers: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Extend recommendation answers with the enrichment of each movie.
+def enrich_recommendations(
+    lookups: DataFrame, served: DataFrame, movies: DataFrame, enriched: DataFrame
+) -> DataFrame:
+    """``serve_recommendations`` with the enrichment of each movie.
 
     Movies without an enrichment row get a null ``tmdb_id``, empty texts, a
-    0.0 vote and a null poster address.
+    0.0 vote and a null poster address. The served lists are enriched once and
+    checkpointed before requests fan out, so popular movies are joined once per
+    list and not once per request.
     """
-    return answers.join(enriched, "movie_id", "left").select(
+    work_root(served.sparkSession)
+    recs = _described(served, movies, "unknown").join(enriched.drop("title", "genres"), "movie_id", "left").checkpoint()
+    return _answers(lookups, recs, hot_split=True).select(
         "request_id",
         "rec_rank",
         "movie_id",
@@ -232,7 +241,7 @@ def lookup_traffic(lookups: DataFrame, served: DataFrame, movies: DataFrame) ->
     other route never. Requests are counted per id first, so an account asked
     for very often is one row a day in the joins.
     """
-    counts = lookups.groupBy(F.to_date("requested_at").alias("day"), "route", "user_id", "movie_id").agg(
+    counts = lookups.groupBy(utc_date("requested_at").alias("day"), "route", "user_id", "movie_id").agg(
         F.count("*").alias("n")
     )
     users = served.select("user_id", F.lit(True).alias("has_recs")).distinct()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.genres import genre_tokens, primary_genre
+from marquee.functions.times import utc_date
 from marquee.operators.cleaning import CLEAN_RATINGS_SQL, clean_rating_rows
 
 COLD_THRESHOLD = 5
@@ -310,7 +311,7 @@ def viewer_segments(clean: DataFrame, viewers: DataFrame, threshold: int = COLD_
 
 
 def rating_time_profile(ratings: DataFrame) -> DataFrame:
-    """Clean ratings per month of ``rated_at``, with exact quantiles of their arrival delay.
+    """Clean ratings per UTC month of ``rated_at``, with exact quantiles of their arrival delay.
 
     Delays are whole seconds, rounded down. Rows are first counted per month
     and delay, so the running count that finds the quantiles works on distinct
@@ -320,7 +321,7 @@ def rating_time_profile(ratings: DataFrame) -> DataFrame:
     delay = ((micros - F.pmod(micros, F.lit(1_000_000))) / 1_000_000).cast("bigint")
     counts = (
         clean_rating_rows(ratings)
-        .groupBy(F.trunc("rated_at", "month").alias("month"), delay.alias("delay"))
+        .groupBy(F.trunc(utc_date("rated_at"), "month").alias("month"), delay.alias("delay"))
         .agg(F.count("*").alias("n"))
     )
     month = Window.partitionBy("month")

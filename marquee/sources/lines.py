@@ -208,10 +208,11 @@ def read_movie_csv(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse ``movieId,title,genres`` CSV lines (RFC 4180 quoting).
 
     Header lines (first field ``movieId``) and lines whose id is not a whole
-    number are dropped. A missing field gives null, an empty one ``''``.
+    number of up to 64 bits are dropped. A missing field gives null, an empty one ``''``.
     """
     parsed = F.from_csv(F.col(line_col), "id STRING, title STRING, genres STRING", CSV_OPTIONS)
     n = csv_field_count(line_col)
+    movie_id = trim_field(F.col("_r.id"))
 
     def present(field: str, position: int) -> Column:
         return F.when(F.col("_n") >= position, F.coalesce(F.col(f"_r.{field}"), F.lit("")))
@@ -221,7 +222,7 @@ def read_movie_csv(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .where(F.col("_r.id").isNull() | (F.col("_r.id") != "movieId"))
         .select(
             "line_id",
-            whole_number(trim_field(F.col("_r.id"))).alias("movie_id"),
+            F.when(is_whole_number(movie_id), movie_id.try_cast("bigint")).alias("movie_id"),
             present("title", 2).alias("title"),
             present("genres", 3).alias("genres"),
         )
