@@ -85,8 +85,9 @@ def _factors(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
 class RunningTopK:
     """The ``k`` best movies so far of each user in a block, ties to the lower id."""
 
-    def __init__(self, users: np.ndarray, features: np.ndarray, k: int) -> None:
-        self.users, self.features, self.k = users, features, k
+    def __init__(self, users: np.ndarray, features: np.ndarray, k: int, decimals: int | None = None) -> None:
+        self.users, self.features, self.k, self.decimals = users, features, k, decimals
+        self.rounded_up = 0.0 if decimals is None else 10.0**-decimals
         self.lengths = np.linalg.norm(features, axis=1)
         self.scores = np.full((len(users), k), -np.inf)
         self.movies = np.zeros((len(users), k), dtype=np.int64)
@@ -103,7 +104,7 @@ class RunningTopK:
     def add(self, movies: np.ndarray, features: np.ndarray) -> int:
         """Score a block of movies for every user it may still matter to; return their number."""
         longest = np.linalg.norm(features, axis=1).max() * (1 + ROUNDING)
-        open_users = np.flatnonzero(self.lengths * longest >= self.scores[:, -1])
+        open_users = np.flatnonzero(self.lengths * longest + self.rounded_up >= self.scores[:, -1])
         by_id = np.argsort(movies)
         seen_cols = by_id[np.searchsorted(movies, self.seen_movies, sorter=by_id) % len(movies)]
         here = movies[seen_cols] == self.seen_movies
@@ -111,6 +112,8 @@ class RunningTopK:
         for at in range(0, len(open_users), USERS_PER_PRODUCT):
             rows = open_users[at : at + USERS_PER_PRODUCT]
             scores = self.features[rows] @ features.T
+            if self.decimals is not None:
+                scores = np.round(scores, self.decimals)
             place = np.searchsorted(rows, seen_rows) % len(rows)
             seen = rows[place] == seen_rows
             scores[place[seen], seen_cols[seen]] = -np.inf
@@ -140,7 +143,7 @@ class RunningTopK:
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["user_id", "movie_id", "score", "pos"])
 
 
-def _stream_blocks(k: int):
+def _stream_blocks(k: int, decimals: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top, current = None, None
         for batch in batches:
@@ -150,7 +153,7 @@ def _stream_blocks(k: int):
                         yield top.rows()
                     top, current = None, ub
                 if kind.as_py() == _USERS:
-                    top = RunningTopK(*_factors(block), k)
+                    top = RunningTopK(*_factors(block), k, decimals)
                 elif top is not None and kind.as_py() == _SEEN:
                     top.pass_over(*(pairs.values.field(c).to_numpy() for c in ("user_id", "movie_id")))
                 elif top is not None:
@@ -203,12 +206,14 @@ def top_k_scores(
     user_block_rows: int = USER_BLOCK_ROWS,
     item_block_rows: int = ITEM_BLOCK_ROWS,
     seen: DataFrame | None = None,
+    decimals: int | None = None,
 ) -> DataFrame:
     """Each user's ``k`` best movies: ``(user_id, movie_id, score, <rank_col>)``.
 
     Ranks order by score descending, then ``movie_id`` ascending. With
     ``seen(user_id, movie_id)``, those pairs are passed over while scoring, so
-    a user gets ``k`` unseen movies however many they have rated. Blocks are
+    a user gets ``k`` unseen movies however many they have rated. With
+    ``decimals``, scores are rounded to so many places before they are compared. Blocks are
     sized from the two table counts, taken when this is called, and dealt to
     one task each, so no task grows with the data. Users travel once and each
     movie block once per user block.
@@ -237,7 +242,7 @@ def top_k_scores(
     return (
         rows.repartitionById(n_ub, "ub")
         .sortWithinPartitions("ub", "kind", "ib")
-        .mapInArrow(_stream_blocks(k), "user_id bigint, movie_id bigint, score double, pos int")
+        .mapInArrow(_stream_blocks(k, decimals), "user_id bigint, movie_id bigint, score double, pos int")
         .withColumnRenamed("pos", rank_col)
     )
 
@@ -256,6 +261,22 @@ def top_k_for_users(
     return top_k_scores(subset, item_factors, k, rank_col)
 
 
+def similar_items(item_factors: DataFrame, k: int = 10, decimals: int = 9) -> DataFrame:
+    """Each movie's ``k`` nearest other movies: ``(movie_id, sim_rank, similar_id, similarity)``.
+
+    Similarity is the cosine of the angle between two movies' factors, rounded
+    to ``decimals`` places, and 0 where either has only zeros. Ties go to the lower id.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    unit = item_factors.select(
+        "id", F.transform("features", lambda x: F.when(length > 0, x / length).otherwise(F.lit(0.0))).alias("features")
+    )
+    itself = unit.select(F.col("id").alias("user_id"), F.col("id").alias("movie_id"))
+    return top_k_scores(unit, unit, k, "sim_rank", seen=itself, decimals=decimals).select(
+        F.col("user_id").alias("movie_id"), "sim_rank", F.col("movie_id").alias("similar_id"), F.col("score").alias("similarity")
+    )
+
+
 def nest_candidates(top: DataFrame, list_col: str = "recommendations") -> DataFrame:
     """Per user, an array of ``(movie_id, score)`` structs, best first.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import cleaning, content, splitting, stats
+from marquee.operators import cleaning, content, faults, newcomers, splitting, stats
 from marquee.operators import als as als_ops
 from marquee.operators.metrics import intra_list_diversity, list_pairs
 from marquee.operators.ranking import top_n_per_user
@@ -199,6 +199,18 @@ def viewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.viewer_segments(_clean(spark, data_dir), read_table(spark, data_dir, "viewers"))
 
 
+def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating-log rows hit by each kind of data fault."""
+    tables = (read_table(spark, data_dir, name) for name in ("ratings", "movies", "viewers"))
+    return faults.rating_quality_report(*tables)
+
+
+def recommend_new_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists for viewers without ratings, by what their age and gender group rates most."""
+    viewers = read_table(spark, data_dir, "viewers")
+    return newcomers.recommend_new_viewers(_clean(spark, data_dir), viewers, _movies(spark, data_dir))
+
+
 def rating_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per month and how long they took to arrive."""
     return stats.rating_time_profile(read_table(spark, data_dir, "ratings"))

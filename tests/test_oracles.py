@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import rows_of, sf_dir
-from marquee.operators import cleaning, content, serving, splitting, stats
+from marquee.operators import cleaning, content, faults, newcomers, serving, splitting, stats
 from marquee.plans import queries as q
 from marquee.sources import lines
 from marquee.streaming import ratings_stream as rs
@@ -20,6 +20,8 @@ CASES = {
     "popular_movies": (q.popular_movies, stats.POPULAR_MOVIES_SQL),
     "popular_by_genre": (q.popular_by_genre, stats.POPULAR_BY_GENRE_SQL),
     "viewer_segments": (q.viewer_segments, stats.VIEWER_SEGMENTS_SQL),
+    "rating_quality_report": (q.rating_quality_report, faults.RATING_QUALITY_REPORT_SQL),
+    "recommend_new_viewers": (q.recommend_new_viewers, newcomers.RECOMMEND_NEW_VIEWERS_SQL),
     "rating_time_profile": (q.rating_time_profile, stats.RATING_TIME_PROFILE_SQL),
     "segment_users": (q.segment_users, stats.SEGMENT_USERS_SQL),
     "user_profiles": (q.user_profiles, content.USER_PROFILES_SQL),
