@@ -219,7 +219,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--hybrid", action="store_true")
     p.add_argument("--alpha", type=float, default=DEFAULT_ALPHA)
     p.add_argument("--tune", action="store_true")
+    p.add_argument("--release", action="store_true", help="make the run live under --out-dir if its checks pass")
     args = p.parse_args(argv)
+    if args.release and args.tune:
+        p.error("--release runs with given settings; use --tune first to find them")
     existing = SparkSession.getActiveSession()
     if existing is None:
         builder = SparkSession.builder.appName("marquee-batch")
@@ -231,23 +234,27 @@ def main(argv: list[str] | None = None) -> int:
     try:
         ratings = spark.read.parquet(args.ratings_table)
         movies = spark.read.parquet(args.movies_table)
+        options = {
+            "rank": args.rank,
+            "max_iter": args.max_iter,
+            "reg_param": args.reg_param,
+            "top_n": args.top_n,
+            "hybrid": args.hybrid,
+            "alpha": args.alpha,
+        }
+        if args.release:
+            from marquee.plans.release import release_model
+
+            checks = release_model(ratings, movies, args.out_dir, **options)
+            checks.show(truncate=False)
+            return 0 if checks.agg(F.every("passed")).first()[0] else 1
         if args.tune:
             result, report = tuned_train_and_recommend(
                 ratings, movies, args.out_dir, hybrid=args.hybrid
             )
             report.show(truncate=False)
         else:
-            result = train_and_recommend(
-                ratings,
-                movies,
-                args.out_dir,
-                rank=args.rank,
-                max_iter=args.max_iter,
-                reg_param=args.reg_param,
-                top_n=args.top_n,
-                hybrid=args.hybrid,
-                alpha=args.alpha,
-            )
+            result = train_and_recommend(ratings, movies, args.out_dir, **options)
         result.metrics.show(truncate=False)
         return 0
     except Exception as exc:

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import cleaning, content, faults, newcomers, splitting, stats
+from marquee.operators import cleaning, content, faults, newcomers, questionnaire, splitting, stats
 from marquee.operators import als as als_ops
 from marquee.operators.metrics import intra_list_diversity, list_pairs
 from marquee.operators.ranking import top_n_per_user
 from marquee.operators.serving import enrich_movies, fallback_posters, serve_movie_details
-from marquee.plans import batch
+from marquee.plans import batch, release
 from marquee.session import fresh_dir
 from marquee.sources import files, lines, outputs
 from marquee.sources.tables import read_table
@@ -211,6 +211,11 @@ def recommend_new_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return newcomers.recommend_new_viewers(_clean(spark, data_dir), viewers, _movies(spark, data_dir))
 
 
+def questionnaire_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty movies of which nearly every user knows at least one."""
+    return questionnaire.questionnaire_movies(_clean(spark, data_dir), _movies(spark, data_dir))
+
+
 def rating_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per month and how long they took to arrive."""
     return stats.rating_time_profile(read_table(spark, data_dir, "ratings"))
@@ -375,6 +380,12 @@ def tuned_train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.recs
 
 
+def release_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch job run apart from the live release, with the checks that decide whether it goes live."""
+    ratings = read_table(spark, data_dir, "ratings")
+    return release.release_model(ratings, _movies(spark, data_dir), fresh_dir(spark, "release"))
+
+
 # Serving ---------------------------------------------------------------------
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import factors, serving, splitting, stats
+from marquee.operators import factors, reasons, serving, splitting, stats
 from marquee.plans.batch import tuned_train_and_recommend
 from marquee.sources import lines, outputs
 
@@ -122,3 +122,22 @@ def test_enriched_answers(spark):
         (2, 2, 11, "Unknown", None, "", "", 0.0, None),
         (2, 3, 12, None, None, "", "", 0.0, None),
     }
+
+
+def test_reasons_name_the_most_similar_liked_movie(spark):
+    genres = {1: "A|B", 2: "B|A|B", 3: "A", 4: "C", 5: "", 6: None, 7: "A|B|C", 8: "Z"}
+    movies = spark.createDataFrame([*genres.items()], "movie_id long, genres string")
+    rated = [(1, 2, 4.0), (1, 3, 3.5), (1, 1, 2.0), (1, 1, 4.0), (1, 4, 3.0), (1, 6, 5.0), (2, 4, 4.0), (2, 4, 1.0), (2, 99, 5.0)]
+    clean = spark.createDataFrame(rated, "user_id long, movie_id long, rating double")
+    recs = spark.createDataFrame(
+        [(1, 7, 1), (1, 8, 2), (1, 5, 3), (1, 98, 4), (2, 7, 1), (3, 7, 1)], "user_id long, movie_id long, rec_rank int"
+    )
+    got = {tuple(r) for r in reasons.explain_recommendations(recs, clean, movies).select("user_id", "movie_id", "because_id", "similarity", F.array_join("shared_genres", "")).collect()}
+    assert got == {
+        (1, 7, 1, 2 / 3, "AB"),
+        (1, 8, None, 0.0, ""),
+        (1, 5, None, 0.0, ""),
+        (1, 98, None, 0.0, ""),
+        (2, 7, 4, 1 / 3, "C"),
+        (3, 7, None, 0.0, ""),
+    }
