@@ -7,7 +7,8 @@ repeat counts towards a user's activity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.genres import genre_tokens, primary_genre
@@ -141,22 +142,56 @@ def upsert_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_ratings(current.select(*cols).unionByName(batch.select(*cols)))
 
 
-def merge_in_batches(
-    spark, log: DataFrame, table_root: str, boundaries: list
-) -> str:
+def merge_batch(batch: DataFrame, table_root: str, number: int) -> None:
+    """Merge a batch of rating rows into the latest-ratings table at ``table_root``.
+
+    Only the batch's own latest ratings are written, into a folder of its number,
+    so a merge costs as much as the batch, however large the table is. Merging a
+    batch again replaces that folder and changes nothing. ``read_latest`` folds the
+    folders, and ``compact_latest`` does so for good.
+    """
+    _write_by_pair(latest_ratings(batch), f"{table_root}/batches/batch={number}")
+
+
+def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
+    """The latest rating per pair over all batches merged at ``table_root``."""
+    done = _compacted_to(spark, table_root)
+    batches = spark.read.parquet(f"{table_root}/batches")
+    if done is None:
+        return latest_ratings(batches)
+    return upsert_latest(spark.read.parquet(f"{table_root}/compacted/upto={done}"), batches.where(F.col("batch") > done))
+
+
+def compact_latest(spark: SparkSession, table_root: str) -> str:
+    """Fold all batches merged so far into one table, from which later reads start; return its path.
+
+    Batches that it covers are not read again, so finish merging them before.
+    """
+    done = _compacted_to(spark, table_root)
+    last = spark.read.parquet(f"{table_root}/batches").agg(F.coalesce(F.max("batch"), F.lit(0))).first()[0]
+    path = f"{table_root}/compacted/upto={last}"
+    return path if last == done else _write_by_pair(read_latest(spark, table_root), path)
+
+
+def _compacted_to(spark: SparkSession, table_root: str) -> int | None:
+    """The last batch that a compacted table covers, None without one."""
+    try:
+        return spark.read.parquet(f"{table_root}/compacted").agg(F.max("upto")).first()[0]
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def merge_in_batches(spark: SparkSession, log: DataFrame, table_root: str, boundaries: list) -> str:
     """Build the latest-ratings table by merging the log in ``logged_at`` batches.
 
     Batch ``i`` holds the rows logged before ``boundaries[i]`` (and at or after
     the previous boundary); the last batch holds the rest and the first one
-    also the rows without an arrival time. Each merge writes
-    a new table version under ``table_root`` and the next merge reads it, the
-    way a daily job would. Returns the path of the final version.
+    also the rows without an arrival time. Returns the path of the compacted table.
     """
     edges = [None, *boundaries, None]
-    current = None
-    path = ""
-    for i in range(len(edges) - 1):
-        lo, hi = edges[i], edges[i + 1]
+    for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (F.col("logged_at") >= F.lit(lo))
@@ -164,19 +199,11 @@ def merge_in_batches(
             cond = cond & (F.col("logged_at") < F.lit(hi))
         if lo is None:
             cond = cond | F.col("logged_at").isNull()
-        batch = clean_rating_rows(log).where(cond)
-        merged = latest_ratings(batch) if current is None else upsert_latest(current, batch)
-        path = write_latest(f"{table_root}/v{i}", merged)
-        current = spark.read.parquet(path)
-    return path
+        merge_batch(log.where(cond), table_root, i)
+    return compact_latest(spark, table_root)
 
 
-def write_latest(table_path: str, merged: DataFrame) -> str:
-    """Write a merged latest-ratings table, laid out by pair, to a new folder."""
-    (
-        merged.repartition("user_id", "movie_id")
-        .sortWithinPartitions("user_id", "movie_id")
-        .write.mode("overwrite")
-        .parquet(table_path)
-    )
-    return table_path
+def _write_by_pair(latest: DataFrame, path: str) -> str:
+    """Write latest ratings, laid out by pair."""
+    latest.sortWithinPartitions("user_id", "movie_id").write.mode("overwrite").parquet(path)
+    return path

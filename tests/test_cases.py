@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import factors, reasons, serving, splitting, stats
+from marquee.operators import cleaning, factors, reasons, serving, splitting, stats
 from marquee.plans.batch import tuned_train_and_recommend
 from marquee.sources import lines, outputs
 
@@ -141,3 +141,28 @@ def test_reasons_name_the_most_similar_liked_movie(spark):
         (2, 7, 4, 1 / 3, "C"),
         (3, 7, None, 0.0, ""),
     }
+
+
+def test_latest_ratings_are_kept_in_batches_until_compacted(spark, tmp_path):
+    schema = "user_id long, movie_id long, rating double, rated_at timestamp, logged_at timestamp"
+    day = [dt.datetime(2024, 1, d) for d in range(1, 8)]
+    root = str(tmp_path / "latest")
+
+    def merge(number: int, *rows: tuple) -> None:
+        log = [(u, m, r, day[0], day[d]) for u, m, r, d in rows]
+        cleaning.merge_batch(spark.createDataFrame(log, schema), root, number)
+
+    def latest() -> dict:
+        return {(r.user_id, r.movie_id): r.rating for r in cleaning.read_latest(spark, root).collect()}
+
+    merge(0, (1, 1, 3.0, 0), (1, 1, 4.0, 1), (2, 1, 1.0, 0))
+    merge(1, (1, 1, 5.0, 2), (3, 1, 2.0, 2))
+    merge(1, (1, 1, 5.0, 2), (3, 1, 2.0, 2))
+    assert latest() == {(1, 1): 5.0, (2, 1): 1.0, (3, 1): 2.0}
+    compacted = spark.read.parquet(cleaning.compact_latest(spark, root))
+    assert compacted.count() == 3
+    merge(2, (2, 1, 4.5, 4), (1, 1, 0.5, 1))
+    assert latest() == {(1, 1): 5.0, (2, 1): 4.5, (3, 1): 2.0}
+    cleaning.compact_latest(spark, root)
+    cleaning.compact_latest(spark, root)
+    assert latest() == {(1, 1): 5.0, (2, 1): 4.5, (3, 1): 2.0}
