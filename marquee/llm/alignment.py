@@ -29,7 +29,7 @@ from marquee.llm.blocks import list_bounds, map_texts, slices_by_bytes, sums_bet
 from marquee.llm.token_counts import cuts_at_spaces
 from marquee.session import fresh_dir
 
-TEXT_BYTES_PER_SLICE = 8 << 20
+TEXT_BYTES_PER_SLICE = 4 << 20
 CHARS_PER_CALL = 1 << 12
 CUT = r"(?<=[^\t-\r\x{85}\p{Z}])(?= )"
 BLANK = "▁"  # how sentencepiece writes a blank
