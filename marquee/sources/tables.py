@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 RATINGS_SCHEMA = (
     "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at TIMESTAMP, logged_at TIMESTAMP"
 )
+LOOKUPS_SCHEMA = (
+    "request_id BIGINT, route STRING, user_id BIGINT, movie_id BIGINT, limit_n INT, requested_at TIMESTAMP"
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -84,11 +84,13 @@ def rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.readStream.schema(RATINGS_SCHEMA).parquet(f"{data_dir.rstrip('/')}/ratings.parque[t]")
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
+def batch_dir(root: str, batch_id: int) -> str:
+    """The folder of one batch's output."""
     return f"{root}/{BATCH_COL}={batch_id}"
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
+def run_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
+    """Start a stream whose batches ``handler`` writes; by default, process what is there and stop."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
@@ -110,7 +112,7 @@ def clean_events_batch(paths: StreamPaths):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         events = fold_events(batch.where(is_clean_rating()))
-        events.write.mode("overwrite").parquet(_batch_dir(paths.table, batch_id))
+        events.write.mode("overwrite").parquet(batch_dir(paths.table, batch_id))
 
     return handle
 
@@ -134,7 +136,7 @@ def stream_clean_ratings(spark: SparkSession, source: DataFrame, paths: StreamPa
         rejects = (writer.trigger(availableNow=True) if available_now else writer).start()
         if available_now:
             rejects.awaitTermination()
-    return _run(source, clean_events_batch(paths), paths.checkpoint + "/clean", available_now)
+    return run_batches(source, clean_events_batch(paths), paths.checkpoint + "/clean", available_now)
 
 
 def read_clean_table(spark: SparkSession, table: str, compacted: str | None = None) -> DataFrame:
@@ -152,7 +154,7 @@ def hourly_partials_batch(paths: StreamPaths):
             .groupBy("movie_id", F.window("rated_at", "1 hour").start.alias("window_start"))
             .agg(F.count("*").alias("n"), F.sum("rating").alias("rating_sum"))
             .write.mode("overwrite")
-            .parquet(_batch_dir(paths.table, batch_id))
+            .parquet(batch_dir(paths.table, batch_id))
         )
 
     return handle
@@ -166,7 +168,7 @@ def stream_hourly_movie_ratings(
     Late rows land in their own hour window whenever they arrive; there is no
     watermark, so no row is ever dropped for lateness.
     """
-    return _run(source, hourly_partials_batch(paths), paths.checkpoint, available_now)
+    return run_batches(source, hourly_partials_batch(paths), paths.checkpoint, available_now)
 
 
 def fold_hourly(rows: DataFrame) -> DataFrame:
@@ -193,7 +195,7 @@ def activity_partials_batch(paths: StreamPaths):
             .groupBy("user_id")
             .agg(F.count("*").alias("n"), F.max("rated_at").alias("last_rated_at"))
             .write.mode("overwrite")
-            .parquet(_batch_dir(paths.table, batch_id))
+            .parquet(batch_dir(paths.table, batch_id))
         )
 
     return handle
@@ -201,7 +203,7 @@ def activity_partials_batch(paths: StreamPaths):
 
 def stream_user_activity(spark: SparkSession, source: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Per user and batch: partial rating counts and latest rating time."""
-    return _run(source, activity_partials_batch(paths), paths.checkpoint, available_now)
+    return run_batches(source, activity_partials_batch(paths), paths.checkpoint, available_now)
 
 
 def fold_activity(rows: DataFrame) -> DataFrame:
@@ -248,7 +250,7 @@ def compact(
     rows = partials(spark, table, compacted)
     last = rows.agg(F.max(BATCH_COL)).first()[0]
     if last is not None:
-        fold(rows.where(F.col(BATCH_COL) <= last)).write.mode("overwrite").parquet(_batch_dir(out, last))
+        fold(rows.where(F.col(BATCH_COL) <= last)).write.mode("overwrite").parquet(batch_dir(out, last))
     return out
 
 

@@ -9,6 +9,7 @@ from marquee.operators import cleaning, content, faults, newcomers, serving, spl
 from marquee.plans import queries as q
 from marquee.sources import lines
 from marquee.streaming import ratings_stream as rs
+from marquee.streaming import request_outcomes
 
 CASES = {
     "dataset_stats": (q.dataset_stats, stats.DATASET_STATS_SQL),
@@ -52,6 +53,10 @@ CASES = {
     "stream_clean_ratings": (rs.stream_clean_ratings_job, rs.STREAM_CLEAN_RATINGS_SQL),
     "stream_hourly_movie_ratings": (rs.stream_hourly_movie_ratings_job, rs.STREAM_HOURLY_MOVIE_RATINGS_SQL),
     "stream_user_activity": (rs.stream_user_activity_job, rs.STREAM_USER_ACTIVITY_SQL),
+    "stream_request_outcomes": (
+        request_outcomes.stream_request_outcomes_job,
+        request_outcomes.STREAM_REQUEST_OUTCOMES_SQL,
+    ),
 }
 
 
