@@ -3,8 +3,9 @@
 Spark cuts texts with the tokenizer's split pattern. Each task then keeps an
 in-memory DuckDB holding the vocabulary's merge table. The distinct words of a
 batch become rows of position and token; every step of a recursive query
-joins neighbouring tokens with the merge table and contracts each word's
-leftmost pair of lowest rank, until no word has a pair left. Decoding joins
+joins neighbouring tokens with the merge table and contracts each word's pair
+of lowest rank, from the left and wherever else it occurs, until no word has a
+pair left. Decoding joins
 ids with the vocabulary and concatenates the bytes in order of position.
 """
 
@@ -26,7 +27,10 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from marquee.llm.blocks import list_bounds, map_texts, slices_by_bytes
 
 TEXT_BYTES_PER_BATCH = 2 << 20
-WORD_BYTES_PER_QUERY = 1 << 18
+PIECE_BYTES_PER_QUERY = 1 << 18
+#: Memory of a worker's database, and what it may take for each byte of a longer piece.
+DATABASE_BYTES = 300_000_000
+DATABASE_BYTES_PER_PIECE_BYTE = 600
 #: Encoded words that a worker remembers between batches.
 KNOWN_WORDS = 150_000
 ID_BYTES_PER_BATCH = 1 << 20
@@ -40,27 +44,54 @@ SPLIT_PATTERN = (
 )
 
 CONTRACT_PAIRS = """
--- A spot is a word's number and a position in it, in the upper and lower half of one integer.
-WITH RECURSIVE state(spot, token, step) AS (
-  SELECT spot, token, 0 FROM word_bytes
-  UNION ALL
-  SELECT CASE WHEN s.spot > b.spot THEN s.spot - 1 ELSE s.spot END,
-         CASE WHEN s.spot = b.spot THEN b.merged ELSE s.token END,
-         s.step + 1
-  FROM state s JOIN (
-    -- Lowest rank first, then leftmost.
-    SELECT l.spot >> 32 AS word, min(m.merged) AS merged,
-           min_by(l.spot, m.merged << 32 | (l.spot & 4294967295)) AS spot
-    FROM state l
-    JOIN state r ON r.spot = l.spot + 1
+-- A spot is a piece's number and a byte position in it, in the upper and lower half of one integer.
+-- Tokens keep the spot of their first byte. A token that became part of the one before it is null.
+-- A step sees the rows that the last one changed, so the step's number keeps all tokens of a piece in view.
+WITH RECURSIVE state(spot, token, size, step) USING KEY (spot) AS (
+  SELECT spot, token, 1::BIGINT, 0 FROM piece_bytes
+  UNION
+  (WITH live AS (
+    SELECT * FROM state WHERE token IS NOT NULL
+  ), pairs AS (
+    SELECT l.spot, r.spot AS second, r.spot + r.size AS stop, l.spot >> 32 AS piece, m.merged
+    FROM live l
+    JOIN live r ON r.spot = l.spot + l.size
     JOIN merges m ON m.pair = (l.token << 20 | r.token)
-    GROUP BY l.spot >> 32
-  ) b ON b.word = s.spot >> 32
-  WHERE s.spot <> b.spot + 1
+  ), lowest AS (
+    SELECT p.* FROM pairs p JOIN (SELECT piece, min(merged) AS merged FROM pairs GROUP BY piece) USING (piece, merged)
+  ), numbered AS (
+    SELECT *, row_number() OVER w AS n, lag(second) OVER w IS NOT DISTINCT FROM spot AS shares
+    FROM lowest WINDOW w AS (ORDER BY spot)
+  ), apart AS (
+    -- From left to right, each pair that shares no token with the one taken before it.
+    SELECT * FROM numbered
+    QUALIFY (n - max(CASE WHEN NOT shares THEN n END) OVER (ORDER BY spot)) % 2 = 0
+  ), placed AS (
+    SELECT *, lag(stop) OVER w IS NOT DISTINCT FROM spot AS follows, lead(piece) OVER w = piece AS has_next
+    FROM apart WINDOW w AS (ORDER BY spot)
+  ), halts AS (
+    -- A merged token that forms a pair of still lower rank goes first: the rest of its piece waits.
+    SELECT piece, min(spot) AS last FROM (
+      SELECT p.piece, p.spot, p.merged, (CASE WHEN p.follows THEN p.merged ELSE s.token END) << 20 | p.merged AS pair
+      FROM placed p JOIN live s ON s.spot + s.size = p.spot WHERE p.has_next
+      UNION ALL
+      SELECT p.piece, p.spot, p.merged, p.merged << 20 | s.token
+      FROM placed p JOIN live s ON s.spot = p.stop WHERE p.has_next
+    ) f JOIN merges m ON m.pair = f.pair AND m.merged < f.merged
+    GROUP BY piece
+  ), taken AS (
+    SELECT p.* FROM placed p LEFT JOIN halts h USING (piece) WHERE h.last IS NULL OR p.spot <= h.last
+  ), changes AS (
+    SELECT spot, merged AS token, stop - spot AS size FROM taken
+    UNION ALL
+    SELECT second, NULL, 0 FROM taken
+  )
+  SELECT s.spot, CASE WHEN c.spot IS NULL THEN s.token ELSE c.token END, coalesce(c.size, s.size), s.step + 1
+  FROM live s
+  SEMI JOIN taken t ON t.piece = s.spot >> 32
+  LEFT JOIN changes c ON c.spot = s.spot)
 )
-SELECT s.spot, s.token
-FROM state s JOIN (SELECT spot >> 32 AS word, max(step) AS last FROM state GROUP BY 1) f
-  ON f.word = s.spot >> 32 AND f.last = s.step
+SELECT spot, token FROM state WHERE token IS NOT NULL ORDER BY spot
 """
 
 JOIN_BYTES = """
@@ -90,8 +121,12 @@ class Vocabulary:
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         ]
+        self.neighbours = np.zeros((256, 256), dtype=bool)
+        for token in ranks:
+            letters = np.frombuffer(token, np.uint8)
+            self.neighbours[letters[:-1], letters[1:]] = True
         pair, merged = (pa.array(c, pa.int64()) for c in zip(*merges))
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": f"{DATABASE_BYTES}B", "temp_directory": ""})
         self._store("merges", pair=pair, merged=merged)
         # Bytes travel as Latin-1 characters, which string_agg can concatenate.
         self._store("vocabulary", token=pa.array(ranks.values(), pa.int64()), chars=[t.decode("latin-1") for t in ranks])
@@ -119,24 +154,29 @@ class Vocabulary:
         return [self.known[w] for w in words]
 
     def _contract(self, words: list[bytes]) -> list[bytes]:
-        size = np.array([len(w) for w in words], dtype=np.int64)
-        cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(size) // WORD_BYTES_PER_QUERY)) + 1), len(words)] if words else []
-        encoded: list[bytes] = []
-        for a, b in zip(cuts, cuts[1:]):
-            n = size[a:b]
-            place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            rows = pa.table(
-                {
-                    "spot": np.repeat(np.arange(b - a) << 32, n) + place,
-                    "token": self.byte_ids[np.frombuffer(b"".join(words[a:b]), np.uint8)],
-                }
-            )
-            found = self._run(CONTRACT_PAIRS, "word_bytes", rows)
-            order = np.argsort(found["spot"])
-            ids = found["token"][order].astype("<u4").tobytes()
-            ends = 4 * np.cumsum(np.bincount(found["spot"] >> 32, minlength=b - a))
-            encoded += [ids[i:j] for i, j in zip([0, *ends.tolist()], ends.tolist())]
-        return encoded
+        """Encode words in pieces: between two bytes that no token holds side by side, nothing ever merges."""
+        if not words:
+            return []
+        data = np.frombuffer(b"".join(words), np.uint8)
+        ends = np.cumsum([len(w) for w in words])
+        cut = ~self.neighbours[data[:-1], data[1:]]
+        cut[ends[:-1] - 1] = True
+        starts = np.concatenate(([0], np.flatnonzero(cut) + 1))
+        first = np.flatnonzero(np.diff(starts // PIECE_BYTES_PER_QUERY, prepend=-1))
+        ids, places = [], []
+        for a, b in zip(first, [*first[1:], len(starts)]):
+            begin, end = starts[a], starts[b] if b < len(starts) else len(data)
+            n = np.diff(starts[a:b], append=end)
+            shift = np.repeat((np.arange(b - a) << 32) - starts[a:b], n)
+            limit = max(DATABASE_BYTES, DATABASE_BYTES_PER_PIECE_BYTE * int(end - begin))
+            self.db.execute(f"SET memory_limit = '{limit}B'")
+            rows = pa.table({"spot": np.arange(begin, end) + shift, "token": self.byte_ids[data[begin:end]]})
+            found = self._run(CONTRACT_PAIRS, "piece_bytes", rows)
+            ids.append(found["token"].astype("<u4"))
+            places.append(starts[a + (found["spot"] >> 32)] + (found["spot"] & 0xFFFFFFFF))
+        encoded = np.concatenate(ids).tobytes()
+        bounds = (4 * np.searchsorted(np.concatenate(places), ends)).tolist()
+        return [encoded[i:j] for i, j in zip([0, *bounds], bounds)]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that a sequence of ids stands for. Each distinct pair of ids is decoded once."""
@@ -207,6 +247,10 @@ def encode(
     without special tokens. A null or empty text has no ids (an empty
     value). ``ranks_path`` must be readable by every worker. Rows stay one to
     one; other columns of ``docs`` are neither read nor returned.
+
+    A word of any length is encoded whole. Where no token could span it, it is
+    worked on in pieces; one without such a place, such as a million equal
+    letters, takes memory in proportion to its length.
     """
     rows = _words(docs, pattern, key, text)
     schema = StructType([rows.schema["key"], StructField("ids", BinaryType())])

@@ -77,6 +77,28 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(odd, empty):
     assert bpe.decode(bpe.encode(empty, RANKS), RANKS).count() == 0
 
 
+@pytest.mark.parametrize("letters", ["x", "ab", "ACGT", "etaoinshr", "abcdefghijklmnopqrstuvwxyz", "=-", "0123456789"])
+def test_words_of_few_letters_equal_the_library(letters):
+    """Made-up words whose pairs overlap, repeat and turn into pairs of lower rank."""
+    draw = random.Random(4)
+    words = ["".join(draw.choices(letters, k=draw.randrange(1, 80))) for _ in range(2000)]
+    words.append("".join(draw.choices(letters, k=5000)))
+    library = reference_encoding()
+    got = bpe.Vocabulary(RANKS).encode_words([w.encode() for w in words])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [library.encode_ordinary(w) for w in words]
+
+
+def test_very_long_words_equal_the_library(spark):
+    draw = random.Random(6)
+    texts = ["".join(draw.choices(a, k=n)) for a, n in (("abcdefghijklmnopqrstuvwxyz", 100_000), ("ACGT", 100_000), ("x", 1_000_000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    library = reference_encoding()
+    for r in bpe.encode_and_decode(docs, RANKS).collect():
+        assert bytes(r.decoded) == texts[r.doc_id].encode()
+        if r.doc_id < 2:
+            assert np.frombuffer(bytes(r.ids), "<u4").tolist() == library.encode_ordinary(texts[r.doc_id])
+
+
 def test_encoding_of_a_table_equals_the_library(spark):
     folder = sf_dir("odd")
     library = reference_encoding()
