@@ -3,9 +3,8 @@
 Spark cuts texts with the tokenizer's split pattern. Each task then keeps an
 in-memory DuckDB holding the vocabulary's merge table. The distinct words of a
 batch become rows of position and token; every step of a recursive query
-joins neighbouring tokens with the merge table and contracts each word's pair
-of lowest rank, from the left and wherever else it occurs, until no word has a
-pair left. Decoding joins
+joins neighbouring tokens with the merge table and contracts each word's
+leftmost pair of lowest rank, until no word has a pair left. Decoding joins
 ids with the vocabulary and concatenates the bytes in order of position.
 """
 
@@ -28,6 +27,8 @@ from marquee.llm.blocks import list_bounds, map_texts, slices_by_bytes
 
 TEXT_BYTES_PER_BATCH = 2 << 20
 PIECE_BYTES_PER_QUERY = 1 << 18
+#: Pieces of more bytes than this are contracted at many places in one step.
+LONG_PIECE = 256
 #: Memory of a worker's database, and what it may take for each byte of a longer piece.
 DATABASE_BYTES = 300_000_000
 DATABASE_BYTES_PER_PIECE_BYTE = 600
@@ -44,6 +45,31 @@ SPLIT_PATTERN = (
 )
 
 CONTRACT_PAIRS = """
+-- A spot is a piece's number and a position in it, in the upper and lower half of one integer.
+WITH RECURSIVE state(spot, token, step) AS (
+  SELECT spot, token, 0 FROM piece_bytes
+  UNION ALL
+  SELECT CASE WHEN s.spot > b.spot THEN s.spot - 1 ELSE s.spot END,
+         CASE WHEN s.spot = b.spot THEN b.merged ELSE s.token END,
+         s.step + 1
+  FROM state s JOIN (
+    -- Lowest rank first, then leftmost.
+    SELECT l.spot >> 32 AS piece, min(m.merged) AS merged,
+           min_by(l.spot, m.merged << 32 | (l.spot & 4294967295)) AS spot
+    FROM state l
+    JOIN state r ON r.spot = l.spot + 1
+    JOIN merges m ON m.pair = (l.token << 20 | r.token)
+    GROUP BY l.spot >> 32
+  ) b ON b.piece = s.spot >> 32
+  WHERE s.spot <> b.spot + 1
+)
+SELECT s.spot, s.token
+FROM state s JOIN (SELECT spot >> 32 AS piece, max(step) AS last FROM state GROUP BY 1) f
+  ON f.piece = s.spot >> 32 AND f.last = s.step
+"""
+
+# For long pieces: a step contracts the lowest pair wherever it occurs, and only the newest state is kept.
+CONTRACT_ALL_PAIRS = """
 -- A spot is a piece's number and a byte position in it, in the upper and lower half of one integer.
 -- Tokens keep the spot of their first byte. A token that became part of the one before it is null.
 -- A step sees the rows that the last one changed, so the step's number keeps all tokens of a piece in view.
@@ -91,7 +117,7 @@ WITH RECURSIVE state(spot, token, size, step) USING KEY (spot) AS (
   SEMI JOIN taken t ON t.piece = s.spot >> 32
   LEFT JOIN changes c ON c.spot = s.spot)
 )
-SELECT spot, token FROM state WHERE token IS NOT NULL ORDER BY spot
+SELECT spot, token FROM state WHERE token IS NOT NULL
 """
 
 JOIN_BYTES = """
@@ -127,6 +153,7 @@ class Vocabulary:
             self.neighbours[letters[:-1], letters[1:]] = True
         pair, merged = (pa.array(c, pa.int64()) for c in zip(*merges))
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": f"{DATABASE_BYTES}B", "temp_directory": ""})
+        self.limit = DATABASE_BYTES
         self._store("merges", pair=pair, merged=merged)
         # Bytes travel as Latin-1 characters, which string_agg can concatenate.
         self._store("vocabulary", token=pa.array(ranks.values(), pa.int64()), chars=[t.decode("latin-1") for t in ranks])
@@ -162,21 +189,38 @@ class Vocabulary:
         cut = ~self.neighbours[data[:-1], data[1:]]
         cut[ends[:-1] - 1] = True
         starts = np.concatenate(([0], np.flatnonzero(cut) + 1))
-        first = np.flatnonzero(np.diff(starts // PIECE_BYTES_PER_QUERY, prepend=-1))
-        ids, places = [], []
+        size = np.diff(starts, append=len(data))
+        long = size > LONG_PIECE
+        found = [
+            self._contract_pieces(query, data, starts[chosen], size[chosen])
+            for query, chosen in ((CONTRACT_PAIRS, ~long), (CONTRACT_ALL_PAIRS, long))
+            if chosen.any()
+        ]
+        place, token = (np.concatenate(column) for column in zip(*found))
+        order = np.argsort(place)
+        ids = token[order].astype("<u4").tobytes()
+        bounds = (4 * np.searchsorted(place[order], ends)).tolist()
+        return [ids[i:j] for i, j in zip([0, *bounds], bounds)]
+
+    def _contract_pieces(
+        self, query: str, data: np.ndarray, starts: np.ndarray, size: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``data`` and tokens of the pieces that begin at ``starts``; places only tell the order."""
+        first = np.flatnonzero(np.diff(np.cumsum(size) // PIECE_BYTES_PER_QUERY, prepend=-1))
+        places, tokens = [], []
         for a, b in zip(first, [*first[1:], len(starts)]):
-            begin, end = starts[a], starts[b] if b < len(starts) else len(data)
-            n = np.diff(starts[a:b], append=end)
-            shift = np.repeat((np.arange(b - a) << 32) - starts[a:b], n)
-            limit = max(DATABASE_BYTES, DATABASE_BYTES_PER_PIECE_BYTE * int(end - begin))
-            self.db.execute(f"SET memory_limit = '{limit}B'")
-            rows = pa.table({"spot": np.arange(begin, end) + shift, "token": self.byte_ids[data[begin:end]]})
-            found = self._run(CONTRACT_PAIRS, "piece_bytes", rows)
-            ids.append(found["token"].astype("<u4"))
+            n = size[a:b]
+            limit = max(DATABASE_BYTES, DATABASE_BYTES_PER_PIECE_BYTE * int(n.max()))
+            if limit != self.limit:
+                self.db.execute(f"SET memory_limit = '{limit}B'")
+                self.limit = limit
+            within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            letters = data[np.repeat(starts[a:b], n) + within]
+            rows = pa.table({"spot": np.repeat(np.arange(b - a) << 32, n) + within, "token": self.byte_ids[letters]})
+            found = self._run(query, "piece_bytes", rows)
             places.append(starts[a + (found["spot"] >> 32)] + (found["spot"] & 0xFFFFFFFF))
-        encoded = np.concatenate(ids).tobytes()
-        bounds = (4 * np.searchsorted(np.concatenate(places), ends)).tolist()
-        return [encoded[i:j] for i, j in zip([0, *bounds], bounds)]
+            tokens.append(np.asarray(found["token"]))
+        return np.concatenate(places), np.concatenate(tokens)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that a sequence of ids stands for. Each distinct pair of ids is decoded once."""
