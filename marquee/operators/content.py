@@ -12,7 +12,11 @@ end. How that stays exact is explained on the function.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.genres import genre_set, jaccard
@@ -20,6 +24,11 @@ from marquee.operators.cleaning import CLEAN_RATINGS_SQL
 from marquee.operators.ranking import rank_desc, seen_pairs, top_n_per_user
 from marquee.operators.skew import HOT_FRACTION
 from marquee.operators.stats import COLD_THRESHOLD, segment_users
+from marquee.session import default_parallelism
+
+#: Distinct profiles, and distinct token sets, that are compared in one matrix product.
+PROFILES_PER_BLOCK = 256
+SETS_PER_BLOCK = 1024
 
 DEFAULT_PROFILE = ["Action", "Sci-Fi", "Thriller", "Adventure"]
 
@@ -178,6 +187,74 @@ def score_catalog(
     return users.join(per_movie, "profile_id").select("user_id", "movie_id", "score")
 
 
+def _token_matrix(sets: pa.ListArray, codes: np.ndarray, width: int) -> np.ndarray:
+    """One row per token set, 1 where it holds the token of that code."""
+    matrix = np.zeros((len(sets), width))
+    matrix[np.repeat(np.arange(len(sets)), np.diff(sets.offsets.to_numpy())), codes] = 1.0
+    return matrix
+
+
+def _most_similar(m: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for profiles, sets in zip(batch.column("profiles"), batch.column("sets")):
+                profiles, tokens, ids = profiles.values, sets.values.field("tokens"), sets.values.field("ids")
+                first = ids.flatten().to_numpy()[np.cumsum(ids.value_lengths()) - ids.value_lengths()]
+                by_id = pa.array(np.argsort(first))
+                tokens, ids = tokens.take(by_id), ids.take(by_id)
+                profiles = profiles.take(pa.array(np.arange(len(profiles))))
+                coded = pa.concat_arrays([profiles.flatten(), tokens.flatten()]).dictionary_encode()
+                codes, width, cut = coded.indices.to_numpy(), len(coded.dictionary), len(profiles.flatten())
+                p = _token_matrix(profiles, codes[:cut], width)
+                t = _token_matrix(tokens, codes[cut:], width)
+                shared = p @ t.T
+                score = shared / (p.sum(axis=1)[:, None] + t.sum(axis=1) - shared)
+
+                # A set beyond the first m has m others before it, each with a better movie than any of its own.
+                best = np.argsort(-score, axis=1, kind="stable")[:, :m]
+                size = ids.value_lengths().to_numpy()
+                members = np.full((len(ids), m), -1, dtype=np.int64)
+                members[np.arange(m) < size[:, None]] = ids.flatten().to_numpy()
+                movie = members[best].reshape(len(p), -1)
+                value = np.where(movie < 0, -1.0, np.repeat(np.take_along_axis(score, best, axis=1), m, axis=1))
+                order = np.lexsort((movie, -value), axis=1)[:, :m]
+                movie, value = np.take_along_axis(movie, order, axis=1), np.take_along_axis(value, order, axis=1)
+                row, place = np.nonzero(value >= 0)
+                yield pa.RecordBatch.from_arrays(
+                    [profiles.take(pa.array(row)), pa.array(movie[row, place]), pa.array(value[row, place])],
+                    ["profile", "movie_id", "score"],
+                )
+
+    return run
+
+
+def _blocks(rows: DataFrame, size: int, member: Column, name: str) -> DataFrame:
+    """Rows dealt into arrays of at most ``size`` members."""
+    # Row numbers count up within a partition.
+    number = F.floor(F.monotonically_increasing_id() / size)
+    return rows.withColumn("block", number).groupBy("block").agg(F.collect_list(member).alias(name)).select(name)
+
+
+def _best_of_catalog(profiles: DataFrame, sets: DataFrame, m: int) -> DataFrame:
+    """``(profile, movie_id, score)``: the ``m`` movies of the catalog most similar to each profile."""
+    set_rank = F.row_number().over(Window.partitionBy("tokens").orderBy("movie_id"))
+    members = (
+        sets.withColumn("_r", set_rank)
+        .where(F.col("_r") <= m)
+        .groupBy("tokens")
+        .agg(F.array_sort(F.collect_list(F.col("movie_id").cast("bigint"))).alias("ids"))
+    )
+    return (
+        _blocks(profiles, PROFILES_PER_BLOCK, F.col("profile"), "profiles")
+        .repartition(default_parallelism(profiles.sparkSession))
+        .crossJoin(_blocks(members, SETS_PER_BLOCK, F.struct("tokens", "ids"), "sets"))
+        .mapInArrow(_most_similar(m), "profile array<string>, movie_id bigint, score double")
+        .withColumn("_r", rank_desc("profile", "score", "movie_id"))
+        .where(F.col("_r") <= m)
+        .select("profile", "movie_id", "score")
+    )
+
+
 def recommend_content(
     clean: DataFrame,
     movies: DataFrame,
@@ -192,67 +269,18 @@ def recommend_content(
     Exactness of the pruning. Let ``M = top_n + cold_threshold - 1``. A cold
     user has rated at most ``cold_threshold - 1`` distinct movies, so their
     top ``top_n`` unseen movies lie within the top ``M`` of the whole catalog
-    for their profile. For a profile ``P``, that top ``M`` lies within:
+    for their profile. Movies of one token set tie, and ties go to lower ids,
+    so of each set only the ``M`` lowest ids can be among them.
 
-    * for every token set ``T`` sharing a token with ``P``, the ``M``
-      lowest-id movies with set ``T`` (movies of one set tie, and ties go to
-      lower ids), found through an inverted index on tokens; and
-    * the ``2M`` lowest-id movies of the catalog: a zero-score movie can only
-      reach the top ``M`` when fewer than ``M`` movies score above zero, and
-      then it is among the first ``2M`` ids.
-
-    So the work is bounded by distinct profiles times candidate sets, and the
-    full product is never built.
+    So the work is bounded by distinct profiles times distinct token sets.
+    A block of profiles meets a block of sets in one row and keeps ``M`` movies
+    a profile; the scores of all sets are never rows that a task has to sort.
     """
     if top_n < 1 or cold_threshold < 1:
         raise ValueError("top_n and cold_threshold must be at least 1")
     m = top_n + cold_threshold - 1
     seen, profiles = cold_user_profiles(clean, movies, cold_threshold)
-    sets = movie_token_sets(movies)
-
-    # Each distinct token set with its M lowest movie ids.
-    set_rank = F.row_number().over(Window.partitionBy("tokens").orderBy("movie_id"))
-    set_members = (
-        sets.withColumn("_r", set_rank).where(F.col("_r") <= m).select("tokens", "movie_id")
-    )
-
-    # Overlap of each distinct profile with each token set sharing a token.
-    distinct_profiles = profiles.select("profile").distinct()
-    p_tok = distinct_profiles.select("profile", F.explode("profile").alias("token"))
-    s_tok = (
-        set_members.select("tokens")
-        .distinct()
-        .select("tokens", F.explode("tokens").alias("token"))
-    )
-    overlap = p_tok.join(s_tok, "token").groupBy("profile", "tokens").agg(
-        F.count("*").alias("i")
-    )
-    positive = overlap.join(set_members, "tokens").select(
-        "profile",
-        "movie_id",
-        (
-            F.col("i").cast("double")
-            / (F.size("profile") + F.size("tokens") - F.col("i")).cast("double")
-        ).alias("score"),
-    )
-
-    # Zero-score movies among the 2M lowest ids of the catalog. The right side
-    # is a limit, so it holds at most 2M rows. Positive scores are covered
-    # above, so the two candidate sets are disjoint.
-    lowest = sets.orderBy("movie_id").limit(2 * m)
-    low_zero = (
-        distinct_profiles.crossJoin(F.broadcast(lowest))
-        .where(F.size(F.array_intersect("profile", "tokens")) == 0)
-        .select("profile", "movie_id", F.lit(0.0).alias("score"))
-    )
-
-    per_profile = (
-        positive.unionByName(low_zero)
-        .withColumn("_r", rank_desc("profile", "score", "movie_id"))
-        .where(F.col("_r") <= m)
-        .select("profile", "movie_id", "score")
-    )
-
+    per_profile = _best_of_catalog(profiles.select("profile").distinct(), movie_token_sets(movies), m)
     candidates = profiles.join(per_profile, "profile").select("user_id", "movie_id", "score")
     unseen = candidates.join(seen, ["user_id", "movie_id"], "left_anti")
     return top_n_per_user(unseen, top_n).select(
