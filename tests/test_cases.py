@@ -143,6 +143,16 @@ def test_reasons_name_the_most_similar_liked_movie(spark):
     }
 
 
+def test_liked_movies_are_one_row_per_user_and_genre_sets_one_entry(spark):
+    movies = spark.createDataFrame([(1, "A|B"), (2, "A|B"), (3, "A"), (4, "C"), (5, "")], "movie_id long, genres string")
+    rated = [(1, 1, 4.0), (1, 2, 4.0), (1, 3, 5.0), (1, 4, 3.0), (1, 5, 5.0), (2, 2, 4.5), (2, 2, 1.0), (3, 4, 1.0)]
+    clean = spark.createDataFrame(rated, "user_id long, movie_id long, rating double")
+    rows = reasons.liked_sets(clean, movies).collect()
+    got = {r.user_id: sorted((sorted(x.tokens), x.rating, -x.minus_id) for x in r.liked) for r in rows}
+    assert len(rows) == 2
+    assert got == {1: [(["A"], 5.0, 3), (["A", "B"], 4.0, 1)], 2: [(["A", "B"], 4.5, 2)]}
+
+
 def test_latest_ratings_are_kept_in_batches_until_compacted(spark, tmp_path):
     schema = "user_id long, movie_id long, rating double, rated_at timestamp, logged_at timestamp"
     day = [dt.datetime(2024, 1, d) for d in range(1, 8)]
