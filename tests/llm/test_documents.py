@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pathlib
 import random
 
 import numpy as np
@@ -364,6 +365,26 @@ def test_every_copy_of_a_passage_in_one_text_is_found(spark):
     assert sorted((r.doc_id, r.start_word, r.end_word) for r in rows) == [(1, 100, 160), (1, 360, 420)]
 
 
+def test_seeds_that_one_text_holds_are_not_stored(spark):
+    draw = random.Random(6)
+    texts = [" ".join(sentence(draw, 4000)) for _ in range(40)]
+    root = pathlib.Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.rglob("passage_*/**/*.parquet"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    assert passages.repeated_passages(docs).count() == 0
+    stored = set(root.rglob("passage_*/**/*.parquet")) - before
+    assert stored and sum(f.stat().st_size for f in stored) < sum(map(len, texts)) / 4
+
+
+def test_words_are_hashed_alike_wherever_they_stand():
+    texts = ["skipped", "", " one two\tthree\n", "three", "éà one  ", "\x0b", "a" * 3000 + " two", ""]
+    hashes, bounds = passages.hashed_words(pa.array(texts).slice(1))
+    words = [w for t in texts[1:] for w in t.split()]
+    assert np.diff(bounds).tolist() == [len(t.split()) for t in texts[1:]]
+    assert len(hashes) == len(words) and len(set(hashes.tolist())) == len(set(words))
+    assert len(set(zip(words, hashes.tolist()))) == len(set(words))
+
+
 def test_chains_equal_a_quadratic_search():
     draw = np.random.default_rng(2)
     x = np.sort(draw.choice(200, 40, replace=False))
